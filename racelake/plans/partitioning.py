@@ -1,0 +1,33 @@
+"""Keeping every core busy on CPU-heavy, row-wise stages.
+
+Parsing free text is the costliest per-row work of the pipeline, and it is narrow: it
+runs in the tasks of the scan. A large table is read as many file splits, one task
+each, so the work spreads by itself. A table stored as a few unsplittable files (one
+Parquet row group each) gives only a few scan tasks, and the parsing would then run on
+a few cores while the rest sit idle.
+
+In that case the rows are spread round-robin over the cluster's default parallelism
+and checkpointed to the shared checkpoint folder. The checkpoint matters: Catalyst
+pushes filters through a repartition, so without it the parsing predicates would run
+in the scan tasks again, before the shuffle. Cutting the lineage also makes the
+spread rows a reliable input that survives lost executors. When the table already has
+enough partitions it is returned unchanged, with no shuffle and no write.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import checkpoint_folder
+
+
+def spread_for_cpu_work(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """df, re-laid out over at least min_partitions partitions (default: the cluster's
+    default parallelism) when it has fewer; otherwise df itself."""
+    if df.isStreaming:
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    checkpoint_folder(df.sparkSession)
+    return df.repartition(wanted).checkpoint(eager=True)
