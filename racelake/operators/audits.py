@@ -133,3 +133,64 @@ def rejection_counts(raw: DataFrame) -> DataFrame:
         )
         previous = F.col(step)
     return counted.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+# Reference statements, in DuckDB SQL over the raw table, of what the audits return.
+# The test suite runs them and compares their rows with the Spark results.
+
+GENDER_CATEGORY_AUDIT_SQL = """
+SELECT athlete_gender, athlete_age_category, count(*) AS rows
+FROM race_results
+WHERE (athlete_gender = 'M' AND substr(athlete_age_category, 1, 1) <> 'M')
+   OR (athlete_gender = 'F' AND substr(athlete_age_category, 1, 1) <> 'W')
+GROUP BY athlete_gender, athlete_age_category
+"""
+
+_TEXT_YEAR = """
+    CASE WHEN length(event_dates) >= 10
+          AND regexp_full_match(trim(substr(event_dates, 7, 4)), '[+-]?[0-9]+')
+         THEN CAST(trim(substr(event_dates, 7, 4)) AS INTEGER) END
+"""
+
+YEAR_MISMATCH_AUDIT_SQL = f"""
+SELECT year_of_event, event_dates, count(*) AS rows
+FROM race_results
+WHERE {_TEXT_YEAR} <> year_of_event
+GROUP BY year_of_event, event_dates
+"""
+
+YEAR_MATCH_AUDIT_SQL = f"""
+SELECT DISTINCT year_of_event, event_dates
+FROM race_results
+WHERE {_TEXT_YEAR} = year_of_event
+"""
+
+UNIT_MISMATCH_AUDIT_SQL = """
+SELECT DISTINCT event_distance_length, athlete_performance
+FROM race_results
+WHERE ((suffix(event_distance_length, 'km') OR suffix(event_distance_length, 'mi'))
+        AND NOT suffix(athlete_performance, 'h'))
+   OR (suffix(event_distance_length, 'h') AND NOT suffix(athlete_performance, 'km'))
+   OR (suffix(athlete_performance, 'km') AND NOT suffix(event_distance_length, 'h'))
+   OR (suffix(athlete_performance, 'h')
+        AND NOT (suffix(event_distance_length, 'km') OR suffix(event_distance_length, 'mi')))
+"""
+
+STAGE_RACES_AUDIT_SQL = """
+SELECT DISTINCT event_dates, event_name, event_distance_length, athlete_performance
+FROM race_results
+WHERE lower(event_distance_length) LIKE '%etapp%'
+"""
+
+AGE_OUTLIERS_AUDIT_SQL = """
+SELECT DISTINCT year_of_event, athlete_year_of_birth,
+       CAST(year_of_event - athlete_year_of_birth AS DOUBLE) AS athlete_age
+FROM race_results
+WHERE year_of_event - athlete_year_of_birth < 18 OR year_of_event - athlete_year_of_birth > 80
+"""
+
+SUSPECT_CODES_AUDIT_SQL = """
+SELECT athlete_country
+FROM race_results
+WHERE upper(athlete_country) IN ('IRE', 'DAN', 'SVE', 'NFI', 'GRB', 'TKS', 'ACT')
+"""

@@ -117,3 +117,29 @@ def fill_unknown(df: DataFrame) -> DataFrame:
     """Replace NULL with 'unknown' in every string column; other types are untouched."""
     text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     return df.fillna("unknown", subset=text_columns) if text_columns else df
+
+
+# Reference statements, in DuckDB SQL over the raw table, of what the row filters
+# without parsing return. The test suite compares their rows with Spark's.
+
+MATCHING_UNITS_SQL = """
+SELECT * FROM race_results
+WHERE ((suffix(lower(event_distance_length), 'km') OR suffix(lower(event_distance_length), 'mi'))
+        AND suffix(lower(athlete_performance), 'h'))
+   OR (suffix(lower(event_distance_length), 'h') AND suffix(lower(athlete_performance), 'km'))
+"""
+
+PLAUSIBLE_AGE_SQL = """
+SELECT * FROM race_results WHERE trunc(year_of_event - athlete_year_of_birth) BETWEEN 10 AND 95
+"""
+
+FILL_UNKNOWN_SQL = """
+SELECT year_of_event, coalesce(event_dates, 'unknown') AS event_dates, coalesce(event_name, 'unknown') AS event_name,
+       coalesce(event_distance_length, 'unknown') AS event_distance_length, event_number_of_finishers,
+       coalesce(athlete_performance, 'unknown') AS athlete_performance, coalesce(athlete_club, 'unknown') AS athlete_club,
+       coalesce(athlete_country, 'unknown') AS athlete_country, athlete_year_of_birth,
+       coalesce(athlete_gender, 'unknown') AS athlete_gender, coalesce(athlete_age_category, 'unknown') AS athlete_age_category,
+       coalesce(athlete_average_speed, 'unknown') AS athlete_average_speed, athlete_id,
+       coalesce(source_file, 'unknown') AS source_file, loaded_at
+FROM race_results
+"""

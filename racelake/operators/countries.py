@@ -76,3 +76,56 @@ def resolve_country(df: DataFrame, lookup: DataFrame, code_col: str, out_col: st
     names = lookup.select(F.col("code").alias("_lookup_code"), F.col("country").alias(out_col))
     joined = df.join(broadcast_if_bounded(names), F.col(code_col) == F.col("_lookup_code"), "left")
     return joined.drop("_lookup_code").withColumn(out_col, F.coalesce(F.col(out_col), F.lit(UNKNOWN)))
+
+
+# Reference statements, in DuckDB SQL over the input tables, of what the code-list
+# queries return. The test suite runs them and compares their rows with Spark's.
+
+_LIST_CODES = """
+    SELECT Country AS country, upper(code) AS code
+    FROM (
+        SELECT Country, IOC, ISO, FIFA FROM country_codes
+        UNION ALL
+        SELECT Country, IOC, ISO, FIFA FROM country_codes_old
+    ) UNPIVOT INCLUDE NULLS (code FOR system IN (IOC, ISO, FIFA))
+"""
+
+COUNTRY_LOOKUP_SQL = f"""
+SELECT DISTINCT country, code
+FROM ({_LIST_CODES})
+WHERE country IS NOT NULL AND country <> 'NA' AND code IS NOT NULL AND code <> 'NA'
+"""
+
+KNOWN_CODES_SQL = f"""
+SELECT DISTINCT code FROM ({_LIST_CODES}) WHERE code IS NOT NULL
+"""
+
+UNMATCHED_CODES_SQL = f"""
+SELECT DISTINCT upper(athlete_country) AS code
+FROM race_results
+WHERE athlete_country IS NOT NULL
+  AND upper(athlete_country) NOT IN ({KNOWN_CODES_SQL})
+"""
+
+UNMATCHED_CODE_COUNTS_SQL = f"""
+SELECT upper(athlete_country) AS code, count(*) AS result_rows, count(DISTINCT athlete_id) AS athletes
+FROM race_results
+WHERE athlete_country IS NOT NULL
+  AND upper(athlete_country) NOT IN ({KNOWN_CODES_SQL})
+GROUP BY upper(athlete_country)
+"""
+
+ATHLETE_COUNTRY_NAMES_SQL = f"""
+SELECT r.athlete_country, coalesce(l.country, 'unknown') AS athlete_country_name
+FROM (SELECT DISTINCT athlete_country FROM race_results) r
+LEFT JOIN ({COUNTRY_LOOKUP_SQL}) l ON r.athlete_country = l.code
+"""
+
+EVENT_COUNTRY_NAMES_SQL = f"""
+SELECT r.event_name, r.event_country_code, coalesce(l.country, 'unknown') AS event_country
+FROM (
+    SELECT event_name, regexp_extract(event_name, '\\(([A-Za-z]+)\\)', 1) AS event_country_code
+    FROM (SELECT DISTINCT event_name FROM race_results WHERE event_name IS NOT NULL)
+) r
+LEFT JOIN ({COUNTRY_LOOKUP_SQL}) l ON r.event_country_code = l.code
+"""

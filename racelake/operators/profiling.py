@@ -184,3 +184,93 @@ PREVIEW_COLUMNS = ("year_of_event", "athlete_year_of_birth", "athlete_age_catego
 def preview(df: DataFrame, columns: tuple[str, ...] | list[str] = PREVIEW_COLUMNS, n: int = 5) -> DataFrame:
     """Any n rows of the chosen columns, values unchanged."""
     return df.select(*columns).limit(n)
+
+
+# Reference statements, in DuckDB SQL over the input tables, of what the profiles of
+# the raw results return. The test suite runs them and compares rows with Spark's.
+
+RAW_COLUMNS = [
+    "year_of_event", "event_dates", "event_name", "event_distance_length", "event_number_of_finishers",
+    "athlete_performance", "athlete_club", "athlete_country", "athlete_year_of_birth", "athlete_gender",
+    "athlete_age_category", "athlete_average_speed", "athlete_id", "source_file", "loaded_at",
+]
+
+TABLE_SHAPE_SQL = """
+SELECT 'race_results' AS table_name, count(*) AS row_count, 15 AS column_count FROM race_results
+UNION ALL SELECT 'result_lines', count(*), 3 FROM result_lines
+UNION ALL SELECT 'country_codes', count(*), 4 FROM country_codes
+UNION ALL SELECT 'country_codes_old', count(*), 4 FROM country_codes_old
+"""
+
+NULL_COUNTS_SQL = (
+    "SELECT column_name, null_count FROM ("
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count FROM race_results" for c in RAW_COLUMNS
+    )
+    + ") WHERE null_count > 0"
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM race_results"
+    for c in RAW_COLUMNS
+)
+
+DISTINCT_COUNTS_SQL = """
+SELECT count(DISTINCT event_name) AS event_names, count(DISTINCT athlete_country) AS athlete_countries,
+       count(DISTINCT athlete_id) AS athletes, count(DISTINCT event_dates) AS date_texts,
+       count(DISTINCT year_of_event) AS years, count(DISTINCT athlete_club) AS clubs
+FROM race_results
+"""
+
+_AGE = "CAST(trunc(year_of_event - athlete_year_of_birth) AS INTEGER)"
+
+AGE_SUMMARY_SQL = f"""
+SELECT 'all' AS scope, count(age) AS count, avg(age) AS mean, stddev_samp(age) AS stddev,
+       min(age) AS min, max(age) AS max
+FROM (SELECT {_AGE} AS age FROM race_results)
+UNION ALL
+SELECT 'between_10_and_90', count(age), avg(age), stddev_samp(age), min(age), max(age)
+FROM (SELECT {_AGE} AS age FROM race_results) WHERE age > 10 AND age < 90
+"""
+
+BIRTH_YEAR_HISTOGRAM_SQL = """
+SELECT athlete_year_of_birth, count(*) AS rows FROM race_results GROUP BY athlete_year_of_birth
+"""
+
+VALUE_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(length(CAST(athlete_year_of_birth AS VARCHAR)) AS INTEGER) AS value_length, count(*) AS rows
+FROM race_results GROUP BY 1
+"""
+
+ATHLETES_BY_GENDER_SQL = """
+SELECT athlete_gender, count(DISTINCT athlete_id) AS athletes FROM race_results GROUP BY athlete_gender
+"""
+
+
+def top_values_sql(column: str, k: int, count_name: str = "rows", rarest: bool = False) -> str:
+    """DuckDB statement of top_values over the raw results."""
+    direction = "ASC" if rarest else "DESC"
+    return (
+        f"SELECT {column}, count(*) AS {count_name} FROM race_results GROUP BY {column} "
+        f"ORDER BY {count_name} {direction}, {column} ASC NULLS FIRST LIMIT {k}"
+    )
+
+
+TOP_ATHLETE_COUNTRIES_SQL = top_values_sql("athlete_country", 10, "times_represented")
+TOP_RACE_SIZES_SQL = top_values_sql("event_distance_length", 10)
+TOP_CLUBS_SQL = top_values_sql("athlete_club", 5)
+RAREST_PERFORMANCES_SQL = top_values_sql("athlete_performance", 5, rarest=True)
+RAREST_CLUBS_SQL = top_values_sql("athlete_club", 5, rarest=True)
+
+TOP_AGES_SQL = f"""
+SELECT athlete_age, count(*) AS amount
+FROM (SELECT {_AGE} AS athlete_age FROM race_results)
+WHERE athlete_age > 10 AND athlete_age < 90
+GROUP BY athlete_age ORDER BY amount DESC, athlete_age ASC LIMIT 5
+"""
+
+ATHLETE_CLUB_PAIRS_SQL = """
+SELECT DISTINCT athlete_id, athlete_club FROM race_results
+ORDER BY athlete_id ASC NULLS FIRST, athlete_club ASC NULLS FIRST LIMIT 5
+"""

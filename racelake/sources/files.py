@@ -53,3 +53,12 @@ def landing_inventory(race_results: DataFrame, result_lines: DataFrame) -> DataF
     return results.select(F.lit("race_results").alias("table_name"), "*").unionByName(
         lines.select(F.lit("result_lines").alias("table_name"), "*")
     )
+
+
+# Reference statement, in DuckDB SQL over the input tables, of the landing inventory.
+LANDING_INVENTORY_SQL = """
+SELECT 'race_results' AS table_name, source_file, count(*) AS row_count, min(loaded_at) AS loaded_at
+FROM race_results GROUP BY source_file
+UNION ALL
+SELECT 'result_lines', source_file, count(*), CAST(NULL AS TIMESTAMPTZ) FROM result_lines GROUP BY source_file
+"""
