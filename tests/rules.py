@@ -122,3 +122,56 @@ def age(year, birth_year):
     if year is None or birth_year is None or birth_year != birth_year:
         return None
     return int(year - birth_year)
+
+
+def split_csv_line(line: str) -> list[str]:
+    """Split on commas outside double quotes, one character at a time."""
+    fields, current, inside = [], [], False
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+            current.append(ch)
+        elif ch == "," and not inside:
+            fields.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    fields.append("".join(current))
+    return fields
+
+
+def unquote(field: str):
+    if len(field) >= 2 and field.startswith('"') and field.endswith('"'):
+        field = field[1:-1].replace('""', '"')
+    return field if field != "" else None
+
+
+def parse_int(text, bits):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(1 << (bits - 1)) <= v < (1 << (bits - 1)) else None
+
+
+def parse_double(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    return float(t)
+
+
+def field_type(text):
+    if text is None:
+        return None
+    if parse_int(text, 32) is not None:
+        return 0
+    if parse_int(text, 64) is not None:
+        return 1
+    if parse_double(text) is not None:
+        return 2
+    return 3
