@@ -28,9 +28,10 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def matching_units(size: str | Column = "event_distance_length", perf: str | Column = "athlete_performance") -> Column:
     """Ignoring case: a distance race (size ends km or mi) timed in hours, or a timed
     race (size ends h) measured in km. NULL when either text is NULL."""
-    s, p = F.lower(P.col(size)), F.lower(P.col(perf))
-    distance_race = (s.endswith("km") | s.endswith("mi")) & p.endswith("h")
-    timed_race = s.endswith("h") & p.endswith("km")
+    # Only the last two characters matter, so only they are lower-cased.
+    s, p = F.lower(F.substring(P.col(size), -2, 2)), F.lower(F.substring(P.col(perf), -2, 2))
+    distance_race = s.isin("km", "mi") & p.endswith("h")
+    timed_race = s.endswith("h") & (p == "km")
     return distance_race | timed_race
 
 
@@ -57,9 +58,25 @@ def keep_ultra_distance(df: DataFrame) -> DataFrame:
     return df.filter(ultra_distance())
 
 
+def with_values_once(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add computed columns that are evaluated exactly once per row.
+
+    To push filters down, Catalyst substitutes a projected expression into every
+    predicate and join condition that references it, so an expensive expression used
+    by several later filters would run several times per row. Columns produced by a
+    generator are attributes of its output and are never substituted; a one-element
+    inline(array(struct(...))) is such a generator, and costs one evaluation.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in values.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def with_performance(df: DataFrame, perf: str = "athlete_performance") -> DataFrame:
-    """Add performance_value (hours or km) and performance_type parsed from the text."""
-    return df.withColumns({"performance_value": P.performance_value(perf), "performance_type": P.performance_unit(perf)})
+    """Add performance_value (hours or km) and performance_type parsed from the text.
+    Parsing runs once per row however many filters then read the value."""
+    return with_values_once(
+        df, {"performance_value": P.performance_value(perf), "performance_type": P.performance_unit(perf)}
+    )
 
 
 def with_event_label(df: DataFrame, label: str = "event_name") -> DataFrame:

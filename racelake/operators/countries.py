@@ -69,12 +69,14 @@ def unmatched_code_counts(raw: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def resolve_country(df: DataFrame, lookup: DataFrame, code_col: str, out_col: str) -> DataFrame:
+def resolve_country(df: DataFrame, lookup: DataFrame, code_col: str, out_col: str, checked: bool = False) -> DataFrame:
     """Add out_col, the country name of df[code_col], matched exactly against the
     lookup's upper-cased codes; 'unknown' when nothing matches. A code with several
-    names yields one row per name. The lookup is broadcast after a size check."""
+    names yields one row per name. The lookup is broadcast after a size check, unless
+    the caller already checked it (checked=True) with broadcast_if_bounded."""
     names = lookup.select(F.col("code").alias("_lookup_code"), F.col("country").alias(out_col))
-    joined = df.join(broadcast_if_bounded(names), F.col(code_col) == F.col("_lookup_code"), "left")
+    names = names if checked else broadcast_if_bounded(names)
+    joined = df.join(names, F.col(code_col) == F.col("_lookup_code"), "left")
     return joined.drop("_lookup_code").withColumn(out_col, F.coalesce(F.col(out_col), F.lit(UNKNOWN)))
 
 

@@ -1,0 +1,57 @@
+"""Parse each distinct text once instead of once per row.
+
+Date texts, race-size labels and race labels repeat across results: a feed of
+millions of rows holds only thousands of distinct values of each. Parsing them with
+regular expressions costs microseconds per row, so the distinct texts are parsed once
+into a small dictionary, written to the shared checkpoint folder, and joined back by
+a broadcast hash join, which costs one hash probe per row and never shuffles the
+results (one race label may hold a tenth of all rows, so a shuffle join on it would
+put that tenth in one task).
+
+The dictionary is broadcast only when its row count is within a bound. Beyond it the
+values are parsed inline, row by row: slower, but it adds no shuffle and no skew.
+Streaming frames are always parsed inline.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_folder
+
+# Largest dictionary, in distinct texts, that is broadcast to every task.
+DICTIONARY_MAX_ROWS = 1_000_000
+
+Parser = Callable[[Column], Column]
+
+
+def with_parsed_text(
+    df: DataFrame,
+    text_column: str,
+    parsers: dict[str, Parser],
+    source: DataFrame | None = None,
+    max_rows: int = DICTIONARY_MAX_ROWS,
+) -> DataFrame:
+    """Add one column per parser, each computed from df[text_column].
+
+    Same result as df.withColumns({name: parse(col(text_column))}) for parsers that
+    map NULL to NULL; the work is done once per distinct non-NULL text. Pass as
+    source the stored table df was derived from, so the dictionary is read from one
+    column of it instead of re-running df's own plan.
+    """
+    inline = {name: parse(F.col(text_column)) for name, parse in parsers.items()}
+    if df.isStreaming:
+        return df.withColumns(inline)
+    key = f"_{text_column}_text"
+    base = source if source is not None else df
+    texts = base.select(F.col(text_column).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    checkpoint_folder(df.sparkSession)
+    dictionary = texts.select(key, *[parse(F.col(key)).alias(name) for name, parse in parsers.items()])
+    dictionary = dictionary.checkpoint(eager=True)
+    if dictionary.limit(max_rows + 1).count() > max_rows:
+        return df.withColumns(inline)
+    joined = df.join(F.broadcast(dictionary), F.col(text_column) == F.col(key), "left")
+    return joined.drop(key)

@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
+from ..functions import parsing as P
 from ..operators import cleaning as C
 from ..operators.countries import country_lookup, resolve_country
+from ..operators.dictionary import with_parsed_text
+from ..operators.joins import broadcast_if_bounded
 from ..schemas import SILVER_COLUMNS
 
 # Feed columns the cleaning reads; the rest are pruned at the scan.
@@ -37,32 +40,45 @@ _USED_FEED_COLUMNS = [
 ]
 
 
+SIZE_PARSERS = {"distance_length_value": P.race_size_value, "distance_length_type": P.race_size_unit}
+DATE_PARSERS = {"start_date": P.start_date, "end_date": P.end_date}
+LABEL_PARSERS = {"name_of_event": P.event_name_part, "event_country_code": P.event_code_part}
+
+
 def kept_results(raw: DataFrame) -> DataFrame:
     """Raw rows that pass every validation rule, with their parsed measures, dates,
-    gender label and speed. Repeated rows stay repeated."""
+    gender label and speed. Repeated rows stay repeated.
+
+    Cheap rules run first. Size labels and date texts are parsed once per distinct
+    text (see operators.dictionary); the costlier per-row performance parsing runs
+    only on rows that passed every other rule.
+    """
     return (
         raw.select(*_USED_FEED_COLUMNS)
         .transform(C.keep_matching_units)
-        .transform(C.with_race_size)
+        .transform(C.keep_plausible_age)
+        .filter(P.is_consistent_gender("athlete_gender", "athlete_age_category"))
+        .transform(lambda d: with_parsed_text(d, "event_distance_length", SIZE_PARSERS, source=raw))
         .transform(C.keep_ultra_distance)
+        .transform(lambda d: with_parsed_text(d, "event_dates", DATE_PARSERS, source=raw))
+        .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .transform(C.with_performance)
         .filter(F.col("performance_value").isNotNull())
-        .transform(C.with_date_range)
-        .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-        .transform(C.keep_plausible_age)
-        .transform(C.keep_consistent_gender)
+        .withColumn("gender_label", P.gender_label("athlete_gender"))
         .transform(C.keep_positive_measures)
         .transform(C.with_average_speed)
         .transform(C.keep_plausible_speed)
     )
 
 
-def with_countries(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Split the race label and resolve the host and athlete country names."""
+def with_countries(df: DataFrame, lookup: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Split the race label and resolve the host and athlete country names. source
+    is the raw table df comes from, whose labels are parsed once each."""
+    names = broadcast_if_bounded(lookup)
     return (
-        df.transform(C.with_event_label)
-        .transform(lambda d: resolve_country(d, lookup, "event_country_code", "event_country"))
-        .transform(lambda d: resolve_country(d, lookup, "athlete_country", "athlete_country_name"))
+        df.transform(lambda d: with_parsed_text(d, "event_name", LABEL_PARSERS, source=source))
+        .transform(lambda d: resolve_country(d, names, "event_country_code", "event_country", checked=True))
+        .transform(lambda d: resolve_country(d, names, "athlete_country", "athlete_country_name", checked=True))
     )
 
 
@@ -87,7 +103,7 @@ def silver_results(raw: DataFrame, current: DataFrame, historical: DataFrame, lo
     lookup = lookup if lookup is not None else country_lookup(current, historical)
     return (
         kept_results(raw)
-        .transform(lambda d: with_countries(d, lookup))
+        .transform(lambda d: with_countries(d, lookup, source=raw))
         .transform(C.fill_unknown)
         .transform(with_keys)
         .withColumn("athlete_gender", F.col("gender_label"))
