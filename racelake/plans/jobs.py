@@ -64,12 +64,28 @@ def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _star(spark: SparkSession, tables_dir: str) -> Star:
-    return build_star(_stored_silver(spark, tables_dir))
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """df written (overwritten) as a table in a fresh work folder and read back."""
+    path = f"{new_work_folder(spark, name)}/{name}"
+    refresh_table(df, path)
+    return spark.read.parquet(path)
+
+
+EVENT_SIDE = ("dim_event", "dim_date")
+ATHLETE_SIDE = ("dim_athlete", "dim_date")
+
+
+def _star(spark: SparkSession, tables_dir: str, stored_dims: tuple[str, ...] = EVENT_SIDE) -> Star:
+    """Fact and dimensions over stored silver; the dimensions a query reads are
+    stored as tables first (the others stay unevaluated)."""
+    star = build_star(_stored_silver(spark, tables_dir))
+    for name in stored_dims:
+        setattr(star, name, _stored(spark, getattr(star, name), name))
+    return star
 
 
 def _mart_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir).mart_distance()
+    return _stored(spark, _star(spark, tables_dir).mart_distance(), "mart_distance")
 
 
 # ------------------------------------------------------------- raw audits
@@ -161,15 +177,15 @@ def fct_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.dim_event(_silver(spark, tables_dir))
+    return _stored(spark, ST.dim_event(_silver(spark, tables_dir)), "dim_event")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.dim_date(_silver(spark, tables_dir))
+    return _stored(spark, ST.dim_date(_silver(spark, tables_dir)), "dim_date")
 
 
 def dim_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.dim_athlete(_silver(spark, tables_dir))
+    return _stored(spark, ST.dim_athlete(_silver(spark, tables_dir)), "dim_athlete")
 
 
 def mart_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,11 +193,11 @@ def mart_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir).mart_length()
+    return _stored(spark, _star(spark, tables_dir).mart_length(), "mart_length")
 
 
 def mart_athlete_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir).mart_athlete_year()
+    return _stored(spark, _star(spark, tables_dir, ATHLETE_SIDE).mart_athlete_year(), "mart_athlete_year")
 
 
 def event_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +205,7 @@ def event_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def athlete_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir).athlete_star()
+    return _star(spark, tables_dir, ATHLETE_SIDE).athlete_star()
 
 
 def results_after_year(spark: SparkSession, tables_dir: str) -> DataFrame:
