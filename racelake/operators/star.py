@@ -34,9 +34,17 @@ def fct_result(silver: DataFrame) -> DataFrame:
 
 
 def latest_by_date_key(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """One row per key with the attributes of its greatest (date_id, *attributes)."""
-    distinct_rows = df.select(key, "date_id", *attributes).distinct()
-    ranked = distinct_rows.groupBy(key).agg(F.max(F.struct("date_id", *attributes)).alias("_top"))
+    """One row per key with the attributes of its greatest (date_id, *attributes).
+
+    The first aggregate (hash-based, combined map-side) keeps one row per distinct
+    version of a key and counts its rows; the ranking aggregate, which compares
+    structs of text and so runs sort-based, then sees those few versions only. The
+    count rides along as the struct's last field: versions are distinct on every
+    field before it, so it never decides the winner, but it keeps the optimizer from
+    dropping the first aggregate as redundant for a max.
+    """
+    versions = df.groupBy(key, "date_id", *attributes).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = versions.groupBy(key).agg(F.max(F.struct("date_id", *attributes, "_rows")).alias("_top"))
     return ranked.select(key, *[F.col(f"_top.{a}").alias(a) for a in attributes])
 
 
