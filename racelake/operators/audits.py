@@ -6,10 +6,11 @@ map-side and shuffles only the (small) set of offending value combinations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
+from ..schemas import FEED_COLUMNS
 from . import cleaning as C
 
 # Athlete codes seen in the feed that look like misspelt or non-standard codes.
@@ -194,3 +195,50 @@ SELECT athlete_country
 FROM race_results
 WHERE upper(athlete_country) IN ('IRE', 'DAN', 'SVE', 'NFI', 'GRB', 'TKS', 'ACT')
 """
+
+
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """Per landed file: its rows, and how many of them repeat a feed row (all 13 feed
+    fields equal, NULLs equal) that landed before, in an earlier file or earlier in
+    the same file.
+
+    Copies of one feed row are counted per file first (a hash aggregate, combined
+    map-side), so the ranking window over each feed row sees one row per file that
+    holds it; a feed row has only a few copies, so no window partition is large.
+    The first copy of a feed row is the one in the earliest file by (loaded_at,
+    source_file); within a file the copies are interchangeable.
+    """
+    per_file = raw.groupBy(*FEED_COLUMNS, "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy(*FEED_COLUMNS).orderBy(F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last())
+    ranked = per_file.withColumn("_first", F.row_number().over(order) == 1)
+    repeats = F.when(F.col("_first"), F.col("copies") - 1).otherwise(F.col("copies"))
+    return ranked.groupBy("source_file").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        F.sum("copies").alias("rows"),
+        F.sum(repeats).alias("repeated_rows"),
+    )
+
+
+def landing_delay(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Per race year (of the parsed end date): result rows with readable dates and
+    the minimum, exact median and maximum days from the race's end to the landing of
+    the file that carried the row. Pass `dates` (event_dates, end_date), e.g. from a
+    parsed dictionary, to avoid parsing each row's date text.
+
+    The exact median keeps a map of distinct delays per year, which is bounded by the
+    number of distinct day counts, not by the number of rows.
+    """
+    if dates is None:
+        ended = raw.select("loaded_at", P.end_date("event_dates").alias("end_date"))
+    else:
+        ended = raw.select("event_dates", "loaded_at").join(dates.select("event_dates", "end_date"), "event_dates")
+    delays = ended.filter(F.col("end_date").isNotNull() & F.col("loaded_at").isNotNull()).select(
+        F.year("end_date").alias("race_year"),
+        F.datediff(F.to_date("loaded_at"), F.col("end_date")).alias("delay_days"),
+    )
+    return delays.groupBy("race_year").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.min("delay_days").alias("min_delay_days"),
+        F.median("delay_days").cast("double").alias("median_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )

@@ -94,3 +94,31 @@ def mart_athlete_year(fact: DataFrame, athletes: DataFrame, dates: DataFrame) ->
         .filter(F.col("athlete_age").between(*AGE_RANGE))
     )
     return aged.select("athlete_id", "birth_year", "athlete_gender", "athlete_age")
+
+
+def athlete_career(fact: DataFrame, events: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per athlete key: first and last race year, race editions run, result rows,
+    kilometres raced in fixed-distance races (each result counts its race's size)
+    and best average speed.
+
+    Fact rows are first reduced to one row per (athlete, event, date) with their
+    count and best speed, combined map-side; the small date dimension is broadcast
+    by the planner when it fits, and the event dimension is joined on its key.
+    """
+    per_edition = fact.groupBy("athlete_id", "event_id", "date_id").agg(
+        F.count(F.lit(1)).alias("_results"), F.max("athlete_average_speed").alias("_best")
+    )
+    joined = per_edition.join(
+        events.select("event_id", "distance_length_value", "distance_length_type"), "event_id", "left"
+    ).join(dates.select("date_id", "year_of_event"), "date_id", "left")
+    # Sizes carry 2 decimals; summing them as decimals keeps the total exact.
+    size = F.col("distance_length_value").cast("decimal(18,2)")
+    km = F.when(F.col("distance_length_type") == "km", size * F.col("_results"))
+    return joined.groupBy("athlete_id").agg(
+        F.min("year_of_event").alias("first_year"),
+        F.max("year_of_event").alias("last_year"),
+        F.count_distinct("event_id").alias("races"),
+        F.sum("_results").alias("results"),
+        F.coalesce(F.sum(km), F.lit(0)).cast("double").alias("distance_km"),
+        F.max("_best").alias("best_speed"),
+    )

@@ -37,6 +37,9 @@ class Star:
     def athlete_star(self) -> DataFrame:
         return S.athlete_star(self.fact, self.dim_athlete, self.dim_date)
 
+    def athlete_career(self) -> DataFrame:
+        return M.athlete_career(self.fact, self.dim_event, self.dim_date)
+
     def results_after_year(self, year: int = 2023) -> DataFrame:
         return S.results_after_year(self.fact, self.dim_event, self.dim_date, year)
 

@@ -127,6 +127,18 @@ def audit_suspect_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_suspect_codes(_raw(spark, tables_dir))
 
 
+def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.repeated_rows(_raw(spark, tables_dir))
+
+
+def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.landing_delay(_raw(spark, tables_dir), V.parsed_date_ranges(_raw(spark, tables_dir)))
+
+
+def athlete_career(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _star(spark, tables_dir).athlete_career()
+
+
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rejection_counts(_spread_raw(spark, tables_dir))
 
