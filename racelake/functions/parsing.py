@@ -87,8 +87,22 @@ def clock_to_hours(token: Column) -> Column:
     hours = F.substring_index(token, ":", 1)
     minutes = F.regexp_extract(token, r"^[^:]*:([^:]*)", 1)
     seconds = F.substring_index(token, ":", -1)
+
+    # Usual clocks: digit-only parts short enough for exact integer arithmetic.
+    # Hours rounded half up to 5 places are floor((seconds * 10^5 + 1800) / 3600)
+    # hundred-thousandths. The digit check comes before the cast, so the cast never
+    # meets text it cannot read (a failed cast is far slower than the check).
+    def short_whole(part: Column, max_digits: int) -> Column:
+        return F.when(part.rlike(f"^[0-9]{{1,{max_digits}}}$"), part.cast("bigint"))
+
+    h, m, s = short_whole(hours, 9), short_whole(minutes, 11), short_whole(seconds, 11)
+    scaled = (h * 3600 + m * 60 + s) * 10**HOURS_DECIMALS + 1800
+    exact = F.call_function("div", scaled, F.lit(3600)) / float(10**HOURS_DECIMALS)
+
+    # Otherwise (exact is NULL): each part read as a number in doubles, which is NULL
+    # unless every part is digits; only then are longer digit runs handled here.
     total = _whole_number(hours) * 3600 + _whole_number(minutes) * 60 + _whole_number(seconds)
-    return F.round(total / 3600, HOURS_DECIMALS)
+    return F.coalesce(exact, F.round(total / 3600, HOURS_DECIMALS))
 
 
 def performance_value(perf: str | Column) -> Column:
