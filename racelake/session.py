@@ -33,13 +33,14 @@ def build_session(app_name: str = "racelake", master: str | None = None, shuffle
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Only when the session names none (a local run) is a private folder created and
-    registered, so that checkpoints and written tables always have a home.
+    A local session (master local[...]) that names none gets a private folder, so
+    checkpoints and written tables always have a home. On a cluster the setting is
+    required: a folder on the driver's disk would be invisible to the executors.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         folder = tempfile.mkdtemp(prefix="racelake-checkpoints-")
         spark.sparkContext.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
