@@ -17,11 +17,11 @@ from .parsing import col
 # A comma is outside quotes when the number of quotes before it is even. Lookbehind
 # cannot count, so count the quotes after it instead: their parity equals the parity
 # of the whole line's quote count when the comma is outside quotes.
-_SPLIT_WHEN_EVEN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_SPLIT_WHEN_ODD = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
+_SPLIT_WHEN_EVEN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_SPLIT_WHEN_ODD = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*\z)'
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Ranks of inferred types, narrowest first.
 TYPE_RANKS = ["int", "bigint", "double", "string"]
@@ -48,7 +48,7 @@ def split_fields(line: str | Column) -> Column:
 def unquote(field: Column) -> Column:
     """A field wrapped in double quotes loses them and '""' inside becomes '"'."""
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 

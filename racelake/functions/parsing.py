@@ -28,8 +28,7 @@ GENDER_LABELS = {"M": "Male", "F": "Female"}
 _DIGIT_RUN_AT_START = r"^([0-9]+)"
 _LETTER_RUN = r"([A-Za-z]+)"
 _NUMBER_CHARS_RUN = r"([0-9,.;:]+)"
-_ALL_DIGITS = r"^[0-9]+$"
-_STRICT_DAY_MONTH_YEAR = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+_ALL_DIGITS = r"^[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -93,7 +92,7 @@ def clock_to_hours(token: Column) -> Column:
     # hundred-thousandths. The digit check comes before the cast, so the cast never
     # meets text it cannot read (a failed cast is far slower than the check).
     def short_whole(part: Column, max_digits: int) -> Column:
-        return F.when(part.rlike(f"^[0-9]{{1,{max_digits}}}$"), part.cast("bigint"))
+        return F.when(part.rlike(f"^[0-9]{{1,{max_digits}}}\\z"), part.cast("bigint"))
 
     h, m, s = short_whole(hours, 9), short_whole(minutes, 11), short_whole(seconds, 11)
     scaled = (h * 3600 + m * 60 + s) * 10**HOURS_DECIMALS + 1800
@@ -132,30 +131,41 @@ def event_code_part(label: str | Column) -> Column:
 # -------------------------------------------------------------- date range
 
 
-def _normalized_dates(text: Column) -> Column:
-    """A 10-character text with dashes ('dd-MM-yyyy') has its dashes made dots."""
-    return F.when(
-        (F.length(text) == 10) & text.contains("-"), F.regexp_replace(text, "-", ".")
-    ).otherwise(text)
+def _dashed_day(text: Column) -> Column:
+    """A 10-character text with a dash ('dd-MM-yyyy'), read with its dashes as dots."""
+    return (F.length(text) == 10) & text.contains("-")
 
 
 def _strict_date(text: Column) -> Column:
-    return F.when(text.rlike(_STRICT_DAY_MONTH_YEAR), F.try_to_date(text, "dd.MM.yyyy"))
+    """The text as a date if it is exactly dd.MM.yyyy and a real day, else NULL."""
+    exact = F.regexp_extract(text, r"^([0-9]{2}\.[0-9]{2}\.[0-9]{4})\z", 1)
+    return F.when(exact != "", F.try_to_date(exact, "dd.MM.yyyy"))
 
 
 def start_date_text(dates: str | Column) -> Column:
-    u = _normalized_dates(col(dates))
+    """Text of a range's first day: 'dd.-dd.MM.yyyy' takes the end's month and year,
+    'dd.MM.-dd.MM.yyyy' the end's year, any other range its part before the first
+    dash, and a single day its first 10 characters. A dashed 10-character day
+    ('dd-MM-yyyy') has its dashes read as dots and so no range dash left."""
+    t = col(dates)
     return (
-        F.when(u.rlike(r"^[0-9]{2}\.-[0-9]{2}\."), F.concat(F.substring(u, 1, 3), F.substring(u, 8, 8)))
-        .when(u.rlike(r"^[0-9]{2}\.[0-9]{2}\.-"), F.concat(F.substring(u, 1, 6), F.substring(u, -4, 4)))
-        .when(u.contains("-"), F.substring_index(u, "-", 1))
-        .otherwise(F.substring(u, 1, 10))
+        F.when(_dashed_day(t), F.replace(t, F.lit("-"), F.lit(".")))
+        .when(t.rlike(r"^[0-9]{2}\.-[0-9]{2}\."), F.concat(F.substring(t, 1, 3), F.substring(t, 8, 8)))
+        .when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\.-"), F.concat(F.substring(t, 1, 6), F.substring(t, -4, 4)))
+        .when(t.contains("-"), F.substring_index(t, "-", 1))
+        .otherwise(F.substring(t, 1, 10))
     )
 
 
 def end_date_text(dates: str | Column) -> Column:
-    u = _normalized_dates(col(dates))
-    return F.when(u.contains("-"), F.regexp_extract(u, r"-([0-9,.;:]+)", 1)).otherwise(u)
+    """Text of a range's last day: the first run of digits and , . ; : right after a
+    dash, or the whole text when there is no range dash."""
+    t = col(dates)
+    return (
+        F.when(_dashed_day(t), F.replace(t, F.lit("-"), F.lit(".")))
+        .when(t.contains("-"), F.regexp_extract(t, r"-([0-9,.;:]+)", 1))
+        .otherwise(t)
+    )
 
 
 def start_date(dates: str | Column) -> Column:
@@ -229,4 +239,4 @@ def year_in_date_text(dates: str | Column) -> Column:
     digit run once surrounding spaces are removed; NULL otherwise."""
     d = col(dates)
     chars = F.trim(F.substring(d, 7, 4))
-    return F.when((F.length(d) >= 10) & chars.rlike(r"^[+-]?[0-9]+$"), chars.try_cast("int"))
+    return F.when((F.length(d) >= 10) & chars.rlike(r"^[+-]?[0-9]+\z"), chars.try_cast("int"))

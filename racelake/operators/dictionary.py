@@ -9,8 +9,8 @@ results (one race label may hold a tenth of all rows, so a shuffle join on it wo
 put that tenth in one task).
 
 The dictionary is broadcast only when its row count is within a bound. Beyond it the
-values are parsed inline, row by row: slower, but it adds no shuffle and no skew.
-Streaming frames are always parsed inline.
+values are parsed inline, row by row (once per row, see cleaning.with_values_once):
+slower, but it adds no shuffle and no skew. Streaming frames are always parsed inline.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_folder
+from .cleaning import with_values_once
 
 # Largest dictionary, in distinct texts, that is broadcast to every task.
 DICTIONARY_MAX_ROWS = 1_000_000
@@ -44,7 +45,7 @@ def with_parsed_text(
     """
     inline = {name: parse(F.col(text_column)) for name, parse in parsers.items()}
     if df.isStreaming:
-        return df.withColumns(inline)
+        return with_values_once(df, inline)
     key = f"_{text_column}_text"
     base = source if source is not None else df
     texts = base.select(F.col(text_column).alias(key)).filter(F.col(key).isNotNull()).distinct()
@@ -52,6 +53,6 @@ def with_parsed_text(
     dictionary = texts.select(key, *[parse(F.col(key)).alias(name) for name, parse in parsers.items()])
     dictionary = dictionary.checkpoint(eager=True)
     if dictionary.limit(max_rows + 1).count() > max_rows:
-        return df.withColumns(inline)
+        return with_values_once(df, inline)
     joined = df.join(F.broadcast(dictionary), F.col(text_column) == F.col(key), "left")
     return joined.drop(key)

@@ -18,7 +18,7 @@ import rules
 
 # Text drawn mostly from the characters the feed's fields are made of, plus any
 # character at all, so that both near-valid and wild inputs are tried.
-FEED_CHARS = "0123456789.-:;, ()hkmidHKMID\"\r\tÄé"
+FEED_CHARS = "0123456789.-:;, ()hkmidHKMID\"\r\n\tÄé\u2028"
 texts = st.one_of(
     st.text(alphabet=FEED_CHARS, max_size=24),
     st.text(max_size=24),
