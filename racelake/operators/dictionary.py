@@ -3,8 +3,7 @@
 Date texts, race-size labels and race labels repeat across results: a feed of
 millions of rows holds only thousands of distinct values of each. Parsing them with
 regular expressions costs microseconds per row, so the distinct texts are parsed once
-into a small dictionary, written to the shared checkpoint folder, and joined back by
-a broadcast hash join, which costs one hash probe per row and never shuffles the
+into a small dictionary and joined back by a broadcast hash join, which costs one hash probe per row and never shuffles the
 results (one race label may hold a tenth of all rows, so a shuffle join on it would
 put that tenth in one task).
 
@@ -20,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_folder
 from .cleaning import with_values_once
 
 # Largest dictionary, in distinct texts, that is broadcast to every task.
@@ -49,10 +47,8 @@ def with_parsed_text(
     key = f"_{text_column}_text"
     base = source if source is not None else df
     texts = base.select(F.col(text_column).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    checkpoint_folder(df.sparkSession)
-    dictionary = texts.select(key, *[parse(F.col(key)).alias(name) for name, parse in parsers.items()])
-    dictionary = dictionary.checkpoint(eager=True)
-    if dictionary.limit(max_rows + 1).count() > max_rows:
+    if texts.limit(max_rows + 1).count() > max_rows:
         return with_values_once(df, inline)
+    dictionary = texts.select(key, *[parse(F.col(key)).alias(name) for name, parse in parsers.items()])
     joined = df.join(F.broadcast(dictionary), F.col(text_column) == F.col(key), "left")
     return joined.drop(key)
