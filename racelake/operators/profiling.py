@@ -71,31 +71,35 @@ def null_counts(df: DataFrame) -> DataFrame:
     return rows.filter(F.col("null_count") > 0)
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: non-NULL rows, NULL rows and exact distinct non-NULL values."""
-    aggs = []
-    for c in df.columns:
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(f"{c}__filled"),
-            F.count_if(x.isNull()).alias(f"{c}__missing"),
-            F.count_distinct(x).alias(f"{c}__distinct"),
-        ]
-    profile = df.agg(*aggs)
-    return _rows_of(
-        profile,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__filled").alias("non_null_count"),
-                F.col(f"{c}__missing").alias("null_count"),
-                F.col(f"{c}__distinct").alias("distinct_count"),
-            )
-            for c in df.columns
-        ],
+def _column_counts(df: DataFrame, column: str) -> DataFrame:
+    """One row: the column's name, non-NULL rows, NULL rows and distinct values."""
+    x = F.col(column)
+    return df.select(column).agg(
+        F.lit(column).alias("column_name"),
+        F.count(x).alias("non_null_count"),
+        F.count_if(x.isNull()).alias("null_count"),
+        F.count_distinct(x).alias("distinct_count"),
     )
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: non-NULL rows, NULL rows and exact distinct non-NULL values.
+
+    Each column is profiled by its own aggregation over a one-column scan, and the
+    rows are unioned into one job. A columnar scan of one column reads only that
+    column, so the bytes read equal one full scan, while a single aggregation with
+    many distinct counts would make Spark copy every row once per column.
+    """
+    return _union_all([_column_counts(df, c) for c in df.columns])
+
+
 # Raw feed attributes whose cardinality is tracked, with their output names.
 DISTINCT_COUNT_COLUMNS = {
     "event_name": "event_names",
@@ -108,9 +112,13 @@ DISTINCT_COUNT_COLUMNS = {
 
 
 def distinct_counts(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """One row: exact distinct non-NULL values of each named column."""
+    """One row: exact distinct non-NULL values of each named column, each counted by
+    its own one-column aggregation (see column_profile) and gathered into one row."""
     columns = columns or DISTINCT_COUNT_COLUMNS
-    return df.agg(*[F.count_distinct(c).alias(alias) for c, alias in columns.items()])
+    per_column = _union_all(
+        [df.select(c).agg(F.lit(alias).alias("name"), F.count_distinct(c).alias("n")) for c, alias in columns.items()]
+    )
+    return per_column.agg(*[F.max(F.when(F.col("name") == alias, F.col("n"))).alias(alias) for alias in columns.values()])
 
 
 def _age_stats(age: Column, scope: str) -> Column:
