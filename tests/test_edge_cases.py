@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from racelake.functions import parsing as P
 from racelake.operators import cleaning as C
