@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..functions import parsing as P
 from ..schemas import FEED_COLUMNS
 from . import cleaning as C
+from .cleaning import DATE_PARSERS, SIZE_PARSERS
+from .dictionary import with_parsed_text
 
 # Athlete codes seen in the feed that look like misspelt or non-standard codes.
 SUSPECT_CODES = ("IRE", "DAN", "SVE", "NFI", "GRB", "TKS", "ACT")
@@ -97,18 +99,22 @@ def audit_suspect_codes(raw: DataFrame, codes: tuple[str, ...] | list[str] = SUS
 def rejection_counts(raw: DataFrame) -> DataFrame:
     """Rows entering and leaving each cleaning rule, applied in cleaning order.
 
-    The rules are evaluated once per row as flags and counted as running conjunctions
-    in one aggregation, so the whole report is a single pass with no shuffle of rows.
+    Size labels and date texts are parsed once per distinct text, performances once
+    per row; the rules are then evaluated as flags and counted as running
+    conjunctions in one aggregation, so the report is a single pass over the rows.
     """
-    size, perf = "event_distance_length", "athlete_performance"
-    size_value, size_unit = P.race_size_value(size), P.race_size_unit(size)
-    perf_value = P.performance_value(perf)
-    flagged = raw.select(
+    parsed = (
+        raw.transform(lambda d: with_parsed_text(d, "event_distance_length", SIZE_PARSERS, source=raw))
+        .transform(lambda d: with_parsed_text(d, "event_dates", DATE_PARSERS, source=raw))
+        .transform(C.with_performance)
+    )
+    size_value, size_unit, perf_value = F.col("distance_length_value"), F.col("distance_length_type"), F.col("performance_value")
+    flagged = parsed.select(
         F.coalesce(C.matching_units(), F.lit(False)).alias("units"),
         size_value.isNotNull().alias("size_parsed"),
         F.coalesce(C.ultra_distance(size_value, size_unit), F.lit(False)).alias("ultra_distance"),
         perf_value.isNotNull().alias("performance_parsed"),
-        (P.start_date("event_dates").isNotNull() & P.end_date("event_dates").isNotNull()).alias("dates_parsed"),
+        (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).alias("dates_parsed"),
         F.coalesce(C.plausible_age(), F.lit(False)).alias("age"),
         P.is_consistent_gender("athlete_gender", "athlete_age_category").alias("gender_category"),
         F.coalesce(C.positive_measures(size_value, perf_value), F.lit(False)).alias("positive_measures"),

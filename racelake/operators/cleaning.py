@@ -14,6 +14,12 @@ from pyspark.sql import types as T
 from ..functions import parsing as P
 from ..functions.naming import snake_case
 
+# Parsers of the texts that repeat across rows: they are parsed once per distinct
+# text (see operators.dictionary) and joined back to the rows.
+SIZE_PARSERS = {"distance_length_value": P.race_size_value, "distance_length_type": P.race_size_unit}
+DATE_PARSERS = {"start_date": P.start_date, "end_date": P.end_date}
+LABEL_PARSERS = {"name_of_event": P.event_name_part, "event_country_code": P.event_code_part}
+
 # Thresholds of the validation rules.
 ULTRA_MIN_KM = 42  # sizes must exceed a marathon, strictly
 AGE_RANGE = (10, 95)  # plausible age at the race, inclusive

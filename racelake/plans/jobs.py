@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits as A
+from ..operators.dictionary import with_parsed_text
 from ..operators import cleaning as C
 from ..operators import countries as CC
 from ..operators import parsed_values as V
@@ -22,7 +23,6 @@ from ..session import new_work_folder
 from ..sources import files as FL
 from ..sources import result_lines as RL
 from ..sources import tables as T
-from ..functions import parsing as P
 from ..streaming.layers import update_fact
 from ..streaming.sinks import refresh_table
 from .gold import Star, build_star
@@ -278,8 +278,9 @@ def keep_matching_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_ultra_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    size = "event_distance_length"
-    return _spread_raw(spark, tables_dir).filter(C.ultra_distance(P.race_size_value(size), P.race_size_unit(size)))
+    raw = _spread_raw(spark, tables_dir)
+    sized = with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS, source=raw)
+    return sized.filter(C.ultra_distance()).select(*raw.columns)
 
 
 def keep_plausible_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,14 +292,15 @@ def keep_consistent_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_plausible_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    size, perf = "event_distance_length", "athlete_performance"
-    value, unit, perf_value = P.race_size_value(size), P.race_size_unit(size), P.performance_value(perf)
-    speed = P.average_speed(value, unit, perf_value)
-    return (
-        _spread_raw(spark, tables_dir)
-        .withColumn("athlete_avg_speed", speed)
-        .filter(C.positive_measures(value, perf_value) & C.plausible_speed())
+    raw = _spread_raw(spark, tables_dir)
+    measured = (
+        with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS, source=raw)
+        .transform(C.with_performance)
+        .filter(C.positive_measures())
+        .transform(C.with_average_speed)
+        .filter(C.plausible_speed())
     )
+    return measured.select(*raw.columns, "athlete_avg_speed")
 
 
 # ------------------------------------------------------------ parse reviews

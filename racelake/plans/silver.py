@@ -19,6 +19,7 @@ from ..functions import keys as K
 from ..functions import parsing as P
 from ..operators import cleaning as C
 from ..operators.countries import country_lookup, resolve_country
+from ..operators.cleaning import DATE_PARSERS, LABEL_PARSERS, SIZE_PARSERS
 from ..operators.dictionary import with_parsed_text
 from ..operators.joins import broadcast_if_bounded
 from ..schemas import SILVER_COLUMNS
@@ -40,11 +41,6 @@ _USED_FEED_COLUMNS = [
 ]
 
 
-SIZE_PARSERS = {"distance_length_value": P.race_size_value, "distance_length_type": P.race_size_unit}
-DATE_PARSERS = {"start_date": P.start_date, "end_date": P.end_date}
-LABEL_PARSERS = {"name_of_event": P.event_name_part, "event_country_code": P.event_code_part}
-
-
 def kept_results(raw: DataFrame) -> DataFrame:
     """Raw rows that pass every validation rule, with their parsed measures, dates,
     gender label and speed. Repeated rows stay repeated.
