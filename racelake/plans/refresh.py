@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import CURRENT_CODES_SCHEMA, HISTORICAL_CODES_SCHEMA
 from ..streaming.ingest import ingest_codes, ingest_results
-from ..streaming.layers import update_fact, update_silver
+from ..streaming.layers import read_silver, update_fact, update_silver
 from ..streaming.sinks import refresh_table
 from .gold import Star, build_star
 
@@ -78,7 +78,7 @@ def refresh_layers(spark: SparkSession, landing: Landing, root: str) -> DataFram
     update_silver(spark, loc("bronze_results"), current, historical, loc("silver_results"), _checkpoint(root, "silver_results"))
     update_fact(spark, loc("silver_results"), loc("fct_result"), _checkpoint(root, "fct_result"))
 
-    silver = spark.read.parquet(loc("silver_results"))
+    silver = read_silver(spark, loc("silver_results"))
     fact = spark.read.parquet(loc("fct_result"))
     star = build_star(silver, fact)
     for name, table in (("dim_event", star.dim_event), ("dim_date", star.dim_date), ("dim_athlete", star.dim_athlete)):

@@ -12,7 +12,7 @@ from racelake.plans.refresh import Landing, layer_sizes, refresh_layers
 from racelake.plans.silver import silver_results
 from racelake.schemas import BRONZE_COLUMNS, CURRENT_CODES_SCHEMA, HISTORICAL_CODES_SCHEMA
 from racelake.streaming.ingest import ingest_codes, ingest_results
-from racelake.streaming.layers import update_fact, update_silver
+from racelake.streaming.layers import read_silver, update_fact, update_silver
 
 HEADER = (
     "Year of event,Event dates,Event name,Event distance/length,Event number of finishers,"
@@ -92,11 +92,11 @@ def test_silver_and_fact_streams_equal_batch(spark, landing, tmp_path):
         update_silver(spark, bronze, codes, old, silver, str(tmp_path / "cp_s"))
         update_fact(spark, silver, fact, str(tmp_path / "cp_f"))
     batch = silver_results(spark.read.parquet(bronze), codes, old)
-    assert Counter(map(tuple, spark.read.parquet(silver).collect())) == Counter(map(tuple, batch.collect()))
+    assert Counter(map(tuple, read_silver(spark, silver).collect())) == Counter(map(tuple, batch.collect()))
     assert Counter(map(tuple, spark.read.parquet(fact).collect())) == Counter(map(tuple, fct_result(batch).collect()))
     # Two kept results of one athlete in one race, and a code with two names: the
     # repeated row stays repeated and ABC doubles the rows it joins.
-    assert spark.read.parquet(silver).count() == 2 * 2 * 2 + 1 * 2
+    assert read_silver(spark, silver).count() == 2 * 2 * 2 + 1 * 2
 
 
 def test_refresh_twice_changes_nothing(spark, landing, tmp_path):
