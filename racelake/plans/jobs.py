@@ -71,17 +71,10 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-EVENT_SIDE = ("dim_event", "dim_date")
-ATHLETE_SIDE = ("dim_athlete", "dim_date")
-
-
-def _star(spark: SparkSession, tables_dir: str, stored_dims: tuple[str, ...] = EVENT_SIDE) -> Star:
-    """Fact and dimensions over stored silver; the dimensions a query reads are
-    stored as tables first (the others stay unevaluated)."""
-    star = build_star(_stored_silver(spark, tables_dir))
-    for name in stored_dims:
-        setattr(star, name, _stored(spark, getattr(star, name), name))
-    return star
+def _star(spark: SparkSession, tables_dir: str) -> Star:
+    """Fact and dimensions over silver stored once in the shared folder; the fact and
+    the dimensions a query reads are computed from the stored rows in its plan."""
+    return build_star(_stored_silver(spark, tables_dir))
 
 
 def _mart_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +202,7 @@ def mart_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_athlete_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, _star(spark, tables_dir, ATHLETE_SIDE).mart_athlete_year(), "mart_athlete_year")
+    return _stored(spark, _star(spark, tables_dir).mart_athlete_year(), "mart_athlete_year")
 
 
 def event_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +210,7 @@ def event_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def athlete_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir, ATHLETE_SIDE).athlete_star()
+    return _star(spark, tables_dir).athlete_star()
 
 
 def results_after_year(spark: SparkSession, tables_dir: str) -> DataFrame:
