@@ -415,9 +415,7 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_results_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the raw text lines, written with their quarantine."""
     work = new_work_folder(spark, "typed-lines")
-    return RL.load_result_lines(
-        spark, T.result_lines(spark, tables_dir), f"{work}/typed_results", f"{work}/quarantined_lines"
-    )
+    return RL.load_result_lines(spark, T.result_lines(spark, tables_dir), f"{work}/result_lines")
 
 
 def infer_results_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

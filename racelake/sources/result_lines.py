@@ -74,8 +74,41 @@ def header_names(lines: DataFrame) -> DataFrame:
     return headers.select(F.explode(F.split("_h", ",", -1)).alias("original_name"))
 
 
-def load_result_lines(spark: SparkSession, lines: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
-    """Write the typed rows and the quarantine as Parquet; return the typed table."""
-    typed_results(lines).write.mode("overwrite").parquet(typed_path)
-    quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(typed_path)
+TYPED, QUARANTINED = "typed", "quarantined"
+
+
+def load_result_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Split and type every data line once and write the outcome as one Parquet table
+    partitioned by `outcome`: typed rows under outcome=typed (feed columns set),
+    malformed lines under outcome=quarantined (file, line number, text and field
+    count). Returns the typed rows; `quarantine(spark, path)` reads the others.
+    """
+    split = split_data_lines(lines)
+    good = F.col("field_count") == len(FEED_FIELDS)
+    typed_columns = []
+    for i, (name, data_type) in enumerate(FEED_FIELDS):
+        text = X.field_text(F.get(F.col("_fields"), i))
+        value = text if isinstance(data_type, T.StringType) else X.parse_number(text, data_type)
+        typed_columns.append(F.when(good, value.cast(data_type)).alias(name))
+    staged = split.select(
+        *typed_columns,
+        "source_file",
+        "line_no",
+        F.when(~good, F.col("line")).alias("line"),
+        "field_count",
+        F.when(good, F.lit(TYPED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
+    )
+    staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return typed_table(spark, path)
+
+
+def typed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of a loaded lines table (only its typed partition is read)."""
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("outcome") == TYPED).select(*[n for n, _ in FEED_FIELDS], "source_file", "line_no")
+
+
+def quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines of a loaded lines table, with file and line number."""
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("outcome") == QUARANTINED).select(*QUARANTINE_COLUMNS)
