@@ -1,0 +1,27 @@
+"""Parsing through a broadcast dictionary and parsing inline give the same rows,
+including when the dictionary is over its bound and inline parsing takes over."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from racelake.operators.cleaning import DATE_PARSERS, LABEL_PARSERS, SIZE_PARSERS
+from racelake.operators.dictionary import with_parsed_text
+from racelake.sources import tables as T
+
+
+def test_dictionary_and_inline_agree(spark, odd_dir):
+    raw = T.race_results(spark, odd_dir)
+    for column, parsers in (
+        ("event_distance_length", SIZE_PARSERS),
+        ("event_dates", DATE_PARSERS),
+        ("event_name", LABEL_PARSERS),
+    ):
+        names = list(parsers)
+        via_dictionary = with_parsed_text(raw, column, parsers, source=raw).select(column, *names)
+        inline = with_parsed_text(raw, column, parsers, source=raw, max_rows=0).select(column, *names)
+        direct = raw.select(column, *[p(raw[column]).alias(n) for n, p in parsers.items()])
+        expected = Counter(map(tuple, direct.collect()))
+        assert Counter(map(tuple, via_dictionary.collect())) == expected
+        assert Counter(map(tuple, inline.collect())) == expected
+        assert via_dictionary.count() == raw.count()
