@@ -1,0 +1,26 @@
+"""Spreading under-partitioned input and bounded broadcasting."""
+
+from __future__ import annotations
+
+from racelake.operators.joins import broadcast_if_bounded
+from racelake.plans.partitioning import spread_for_cpu_work
+
+
+def test_spread_only_when_under_partitioned(spark):
+    few = spark.range(1000).coalesce(1)
+    spread = spread_for_cpu_work(few, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=6)
+    assert spread_for_cpu_work(many, min_partitions=4) is many
+
+
+def analyzed_plan(df) -> str:
+    return df._jdf.queryExecution().analyzed().toString()
+
+
+def test_broadcast_hint_respects_bound(spark):
+    small = spark.range(10)
+    plan = analyzed_plan
+    assert "broadcast" in plan(broadcast_if_bounded(small, max_rows=10)).lower()
+    assert "broadcast" not in plan(broadcast_if_bounded(small, max_rows=9)).lower()
