@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package relies on.
 SESSION_SETTINGS = {
@@ -52,3 +52,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's tables and checkpoints, under the shared folder."""
     return f"{checkpoint_folder(spark)}/racelake/{purpose}-{uuid.uuid4().hex}"
+
+
+def temporary_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """rows written once to a fresh folder of the shared storage and read back.
+
+    Cuts the lineage (a lost executor costs a re-read, not a recomputation) and lets
+    several readers share one computation. The folder goes when the application ends.
+    """
+    folder = new_work_folder(spark, name)
+    rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
