@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import simhash, substrings
+from . import digests, leaks, simhash, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +25,14 @@ def substring_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     word counts and the digest of what stays."""
     kept = substrings.without_repeats(spark, _documents(spark, tables_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold half or more of a benchmark item, with the item."""
+    return leaks.find_leaks(spark, _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stands for its text, and whether it stays."""
+    groups = digests.deduplicate_table(spark, _documents(spark, tables_dir))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
