@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import digests, leaks, simhash, substrings
+from . import digests, leaks, packing, simhash, substrings, tokens
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +39,16 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stands for its text, and whether it stays."""
     groups = digests.deduplicate_table(spark, _documents(spark, tables_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, ended by END_OF_DOCUMENT, placed in training sequences of
+    SEQUENCE_TOKENS."""
+    return pack_documents(spark, _documents(spark, tables_dir))
+
+
+def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    model = tokens.tokenizer_file(tokens.WORD_MODEL)
+    pieces = tokens.token_pieces(documents, model, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(spark, checked, SEQUENCE_TOKENS)
