@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import digests, leaks, packing, simhash, substrings, tokens
+from . import digests, languages, leaks, packing, quality, simhash, substrings, tokens
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -16,6 +16,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def _fold(folds: int, held: int) -> Column:
+    """Whether a document belongs to the held-out fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held, F.lit(False))
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint (16 hexadecimal digits) and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(spark, _documents(spark, tables_dir))
@@ -52,3 +57,19 @@ def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     pieces = tokens.token_pieces(documents, model, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(spark, checked, SEQUENCE_TOKENS)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    return score_quality(spark, _documents(spark, tables_dir), tables_dir)
+
+
+def score_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.quality_scores(spark, documents, labels, _fold(3, 1))
+
+
+def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    found = languages.document_languages(spark, _documents(spark, tables_dir), _fold(5, 0))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
