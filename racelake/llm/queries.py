@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import digests, languages, leaks, packing, quality, simhash, substrings, tokens
+from . import digests, languages, leaks, packing, quality, simhash, substrings, token_counts, tokens
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -73,3 +73,9 @@ def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them."""
     found = languages.document_languages(spark, _documents(spark, tables_dir), _fold(5, 0))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and how much of it fits a training sequence."""
+    model = tokens.tokenizer_file(token_counts.PIECE_MODEL)
+    return token_counts.token_counts(_documents(spark, tables_dir), model, SEQUENCE_TOKENS).drop("prefix_tokens")
