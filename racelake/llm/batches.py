@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Text handed to numpy at once; a task's working memory stays a small multiple of it.
-SLICE_BYTES = 8_000_000
+# Text worked on at once; a task's memory stays a small multiple of it.
+SLICE_BYTES = 4_000_000
 
 
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
@@ -26,3 +27,11 @@ def rows_by_size(sizes: list[int], limit: int = SLICE_BYTES) -> Iterator[slice]:
         total += size
     if start < len(sizes):
         yield slice(start, len(sizes))
+
+
+def by_size(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+        for rows in rows_by_size(sizes):
+            yield batch.slice(rows.start, rows.stop - rows.start)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import rows_by_size, utf8
+from .batches import by_size, utf8
 from .tokens import WordMemory
 
 # Documents per language that are learned from, on average; all when there are fewer.
@@ -156,18 +156,16 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, memory = shared.value, WordMemory(shared.value.word_scores)
         width = len(model.languages) + 1
-        for batch in batches:
-            texts, out = utf8(batch, "text"), []
-            for rows in rows_by_size([len(t) for t in texts]):
-                words = [words_of(text) if model.languages else [] for text in texts[rows]]
-                memory.meet(words)
-                packed = b"".join(b"".join(map(memory.__getitem__, text)) for text in words)
-                values = np.frombuffer(packed, np.float32).reshape(-1, width)
-                lengths = np.array([len(text) for text in words])
-                starts = np.cumsum(lengths) - lengths
-                found = best_languages(values[:, :-1], starts, lengths, penalty)
-                out += [_summary(found[s : s + n], values[s : s + n, -1], model.languages) for s, n in zip(starts, lengths)]
-            columns = list(zip(*out)) or [[], [], []]
+        for batch in by_size(batches):
+            words = [words_of(text) if model.languages else [] for text in utf8(batch, "text")]
+            memory.meet(words)
+            packed = b"".join(b"".join(map(memory.__getitem__, text)) for text in words)
+            values = np.frombuffer(packed, np.float32).reshape(-1, width)
+            lengths = np.array([len(text) for text in words])
+            starts = np.cumsum(lengths) - lengths
+            found = best_languages(values[:, :-1], starts, lengths, penalty)
+            out = [_summary(found[s : s + n], values[s : s + n, -1], model.languages) for s, n in zip(starts, lengths)]
+            columns = zip(*out)
             kinds = (pa.string(), pa.float64(), spans_type)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "lang_pred", "score", "spans"]

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import by_size
+
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 # Items sent to the tasks at once; a larger benchmark takes several passes.
@@ -141,7 +143,7 @@ def find_leaks(
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             known = items.value
-            for batch in batches:
+            for batch in by_size(batches):
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                     words = WORD.findall((text or "").lower())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import temporary_table
-from .batches import utf8
+from .batches import by_size, utf8
 
 # Bytes by what they say about a text; other bytes belong to letters beyond ASCII.
 BYTE_KINDS = {
@@ -65,7 +65,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     """(doc_id, features array<float>) of every document; a null text is empty."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             values = [statistics(text) for text in utf8(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.float32()))], ["doc_id", "features"])
 

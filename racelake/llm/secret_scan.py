@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import by_size
+
 # A candidate has 12 to 512 key characters and a digit, or 8 or more behind an assignment.
 CANDIDATE = re.compile(
     r"(?:(?P<name>[A-Za-z_][\w.\-]{0,63})[\"']?[ \t]{0,3}(?::=|=>|=|:)[ \t]{0,3}[\"']?(?P<value>[A-Za-z0-9+/_.~\-]{8,512}))"
@@ -80,7 +82,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             found = []
             for doc_id, text, path in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "path"))):
                 for m in CANDIDATE.finditer(text or ""):

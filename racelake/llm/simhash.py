@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ..session import temporary_table
-from .batches import rows_by_size, utf8
+from .batches import by_size, rows_by_size, utf8
 from .components import connected_components
 
 SHINGLE_WORDS = 3
@@ -57,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """(doc_id, fingerprint long) of every document (doc_id long, text string)."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             values = np.array([fingerprint(text, shingle_words) for text in utf8(batch, "text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ..session import temporary_table
-from .batches import utf8
+from .batches import by_size, utf8
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 16
@@ -91,7 +91,7 @@ def repeated_spans(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             found = [seeds(text.split(), min_words, anchor_words) for text in utf8(batch, "text")]
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
             anchor, stretch, start, windows = (np.concatenate([f[i] for f in found]) for i in range(4))
@@ -121,7 +121,7 @@ def repeated_spans(
     checked = texts.join(open_ends.hint("shuffle_hash"), "doc_id")
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             found = []
             for text, where in zip(utf8(batch, "text"), batch.column("seeds")):
                 pairs = np.array([(s["start"], s["windows"]) for s in where.as_py()], np.int64)
@@ -159,7 +159,7 @@ def without_repeats(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             total, removed, kept = [], [], []
             for text, found in zip(utf8(batch, "text"), batch.column("spans")):
                 words = text.split()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .batches import rows_by_size, utf8
+from .batches import by_size, utf8
 from .tokens import WordMemory
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -129,16 +129,15 @@ def token_counts(documents: DataFrame, model_file: str, limit: int, keep_prefixe
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(model_file)
-        for batch in batches:
+        for batch in by_size(batches):
             texts, totals, fitting, prefixes = utf8(batch, "text"), [], [], []
-            for rows in rows_by_size([len(t) for t in texts]):
-                words = [counter.words(text) for text in texts[rows]]
-                counter.memory.meet(words)
-                for text, parts in zip(texts[rows], words):
-                    totals.append(counter.total(parts))
-                    counts = counter.prefix_counts(parts) if keep_prefixes or totals[-1] > limit else None
-                    fitting.append(len(text.decode()) if totals[-1] <= limit else int(np.flatnonzero(counts <= limit)[-1]))
-                    prefixes.append(counts if keep_prefixes else None)
+            words = [counter.words(text) for text in texts]
+            counter.memory.meet(words)
+            for text, parts in zip(texts, words):
+                totals.append(counter.total(parts))
+                counts = counter.prefix_counts(parts) if keep_prefixes or totals[-1] > limit else None
+                fitting.append(len(text.decode()) if totals[-1] <= limit else int(np.flatnonzero(counts <= limit)[-1]))
+                prefixes.append(counts if keep_prefixes else None)
             sizes = pa.array([len(t) for t in texts], pa.int64())
             over = pa.array([n > limit for n in totals], pa.bool_())
             yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ words are encoded once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .batches import rows_by_size, utf8
+from .batches import by_size, utf8
 
-# Words a worker remembers, about 200 bytes each. Beyond it, it starts anew.
-REMEMBERED_WORDS = 800_000
+# Words a worker remembers, about 200 bytes each. Beyond it, only those in use stay.
+REMEMBERED_WORDS = 500_000
 WORD_MODEL = "word_bpe_49k.json"
 END_OF_WORD = "</w>"
+_AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,8 +42,10 @@ class WordMemory(dict):
         words = set().union(*texts)
         unknown = list(words.difference(self))
         if len(self) + len(unknown) > self.bound:
+            # Words met again now are the frequent ones.
+            kept = {word: self[word] for word in words.intersection(self)}
             self.clear()
-            unknown = list(words)
+            self.update(kept)
         self.update(zip(unknown, self.learn(unknown)))
 
 
@@ -56,36 +60,35 @@ class WordTokenizer:
         self.memory = WordMemory(self.encode)
 
     def encode(self, words: list[bytes]) -> list[bytes]:
-        """The library splits letters from what follows them, so a word's letters and its
-        tail are encoded apart, and plain letters of many words in one call."""
-        parts = []
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip(".,;:!?")
-            parts.append((letters, text[len(letters) :]) if letters.isalpha() else (text, ""))
-        plain = sorted({letters.lower() if letters.isascii() else letters for letters, _ in parts if letters.isalpha()})
-        rest = sorted({tail for _, tail in parts if tail} | {text for text, _ in parts if not text.isalpha()})
-        known = dict(zip(plain, self._encode_letters(plain))) | dict(zip(rest, self._encode_each(rest)))
-        known[""] = b""
-        return [known[a.lower() if a.isascii() and a.isalpha() else a] + known[b] for a, b in parts]
+        """Words of letters give one run of pieces each, so one call encodes them all."""
+        texts = list(map(bytes.decode, words))
+        plain, rest = [t for t in texts if t.isalpha()], [t for t in texts if not t.isalpha()]
+        plain_ids, rest_ids = iter(self._encode_letters(plain)), iter(self._encode_each(rest))
+        return [next(plain_ids if t.isalpha() else rest_ids) for t in texts]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        stops = np.flatnonzero(self.ends[ids]) + 1
+        stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
         if len(stops) != len(words):  # the library takes some letter for something else
             return self._encode_each(words)
-        return [part.tobytes() for part in np.split(ids, stops[:-1])] if words else []
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops], stops)]
+
+    @staticmethod
+    def words(text: bytes) -> list[bytes]:
+        """Parts that are encoded on their own. The library ignores case and parts letters
+        from what follows them; only its special tokens must stay as they are."""
+        return _AFTER_LETTER.sub(b" ", text if b"<|" in text else text.lower()).split()
 
     def texts(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of whole texts."""
-        for rows in rows_by_size([len(t) for t in texts]):
-            words = [text.split() for text in texts[rows]]
-            self.memory.meet(words)
-            for text in words:
-                yield b"".join(map(self.memory.__getitem__, text))
+        words = [self.words(text) for text in texts]
+        self.memory.meet(words)
+        for text in words:
+            yield b"".join(map(self.memory.__getitem__, text))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -105,21 +108,18 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, end, step = word_tokenizer(tokenizer), end_id.to_bytes(4, "little"), 4 * capacity
-        for batch in batches:
-            texts = utf8(batch, "text")
-            at = 0
-            for rows in rows_by_size([len(t) for t in texts]):
-                cut = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in (t + end for t in library.texts(texts[rows]))]
-                counts = [len(pieces) for pieces in cut]
-                doc_ids = batch.column("doc_id").slice(at, len(cut)).take(pa.array(np.repeat(np.arange(len(cut)), counts)))
-                at += len(cut)
-                piece = np.concatenate([np.arange(n) for n in counts])
-                ids = [p for pieces in cut for p in pieces]
-                length = np.array([len(p) // 4 for p in ids], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.array(piece.astype(np.int32)), pa.array(piece * capacity), pa.array(length), pa.array(ids, pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids"],
-                )
+        for batch in by_size(batches):
+            whole = (text + end for text in library.texts(utf8(batch, "text")))
+            cut = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in whole]
+            counts = [len(pieces) for pieces in cut]
+            doc_ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(cut)), counts)))
+            piece = np.concatenate([np.arange(n) for n in counts])
+            ids = [p for pieces in cut for p in pieces]
+            length = np.array([len(p) // 4 for p in ids], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(piece.astype(np.int32)), pa.array(piece * capacity), pa.array(length), pa.array(ids, pa.binary())],
+                ["doc_id", "piece", "start", "length", "ids"],
+            )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
