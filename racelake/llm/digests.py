@@ -90,7 +90,7 @@ def _place(shard: pd.DataFrame) -> pd.DataFrame:
     return shard.assign(slot=slot, pilot=pilots, slots=n, leads=leads)[["shard", "slot", "digest", "winner", "copies", "bucket", "pilot", "slots", "leads"]]
 
 
-def deduplicate(digests: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(spark: SparkSession, digests: DataFrame, index: DigestIndex) -> DataFrame:
     """(doc_id, digest, keep_id, group_size, kept) of every row of (doc_id, digest).
 
     A text in the index belongs to the document that represents it there: only that row
@@ -106,10 +106,12 @@ def deduplicate(digests: DataFrame, index: DigestIndex) -> DataFrame:
     members = looked.where("member").select("doc_id", "digest", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"))
     others = looked.where("not member").select("doc_id", "digest")
     groups = others.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored first, so that the join can be split at a text of very many documents.
+    groups = temporary_table(spark, groups, "unknown-texts")
     return members.unionByName(others.join(groups, "digest")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def deduplicate_table(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """deduplicate over a whole table that serves as its own history."""
     digests = temporary_table(spark, text_digests(documents), "digests")
-    return deduplicate(digests, build_index(spark, digests))
+    return deduplicate(spark, digests, build_index(spark, digests))

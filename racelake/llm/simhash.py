@@ -84,6 +84,8 @@ def near_duplicate_groups(
     groups = connected_components(spark, links)
     component = F.coalesce("component", "first").alias("component_id")
     named = distinct.join(groups, distinct["first"] == groups["node"], "left").select("fingerprint", component)
+    # Stored first, so that the join can be split at a fingerprint of very many documents.
+    named = temporary_table(spark, named, "fingerprint-groups")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -104,10 +104,13 @@ def repeated_spans(
     met = everywhere.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("stretch") < F.max("stretch")).alias("varied")
     )
-    shared = temporary_table(spark, everywhere.join(met.where("low < high").select("anchor", "varied"), "anchor"), "shared-seeds")
+    # Aggregates are stored before rows meet them: a join of two plain reads can be split
+    # where one key has very many rows.
+    met = temporary_table(spark, met.where("low < high").select("anchor", "varied"), "shared-anchors")
+    shared = temporary_table(spark, everywhere.join(met, "anchor"), "shared-seeds")
 
     same = F.struct("anchor", "stretch", "windows")
-    firsts = shared.groupBy(same.alias("same")).agg(F.min("doc_id").alias("first"))
+    firsts = temporary_table(spark, shared.groupBy(same.alias("same")).agg(F.min("doc_id").alias("first")), "first-stretches")
     extended = temporary_table(
         spark,
         shared.withColumn("same", same).join(firsts, "same").where("varied or doc_id > first")
@@ -138,6 +141,7 @@ def repeated_spans(
     windows = temporary_table(spark, checked.mapInArrow(find_windows, "doc_id long, start int, one long, other long"), "windows")
     words = F.struct("one", "other")
     earliest = windows.groupBy(words.alias("words")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    earliest = temporary_table(spark, earliest.select("words", "first"), "first-windows")
     ends = (
         windows.withColumn("words", words).join(earliest, "words").where("doc_id > first")
         .select("doc_id", "start", (F.col("start") + min_words).alias("stop"))

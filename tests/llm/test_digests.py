@@ -39,7 +39,7 @@ def test_unknown_texts_are_grouped_apart(spark):
     history = spark.createDataFrame(ROWS[:500], "doc_id long, text string")
     index = digests.build_index(spark, digests.text_digests(history))
     news = [(9000, "text 3"), (9001, "new"), (9002, "new"), (9003, None), (None, "only")]
-    found = digests.deduplicate(digests.text_digests(spark.createDataFrame(news, "doc_id long, text string")), index)
+    found = digests.deduplicate(spark, digests.text_digests(spark.createDataFrame(news, "doc_id long, text string")), index)
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found.collect()} == {
         (9000, 3, 1, False), (9001, 9002, 2, False), (9002, 9002, 2, True), (9003, 9003, 1, True), (None, None, 1, True),
     }
@@ -49,4 +49,4 @@ def test_empty_tables(spark):
     table = spark.createDataFrame(ROWS, "doc_id long, text string")
     assert digests.deduplicate_table(spark, table.limit(0)).count() == 0
     index = digests.build_index(spark, digests.text_digests(table.limit(0)))
-    assert as_set(digests.deduplicate(digests.text_digests(table), index)) == plain_groups(ROWS)
+    assert as_set(digests.deduplicate(spark, digests.text_digests(table), index)) == plain_groups(ROWS)
