@@ -14,11 +14,9 @@ from pyspark.sql import types as T
 
 from .parsing import col
 
-# A comma is outside quotes when the number of quotes before it is even. Lookbehind
-# cannot count, so count the quotes after it instead: their parity equals the parity
-# of the whole line's quote count when the comma is outside quotes.
-_SPLIT_WHEN_EVEN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_SPLIT_WHEN_ODD = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma between fields while a line is split: a code point that Unicode
+# keeps for internal use, so no text file holds it.
+_FIELD_END = "\uffff"
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -32,17 +30,16 @@ def without_trailing_cr(line: str | Column) -> Column:
     return F.regexp_replace(col(line), r"\r\z", "")
 
 
-def quote_count(line: str | Column) -> Column:
-    s = col(line)
-    return F.length(s) - F.length(F.regexp_replace(s, '"', ""))
-
-
 def split_fields(line: str | Column) -> Column:
-    """Array of the raw fields of a line, split on commas outside double quotes."""
-    s = col(line)
-    return F.when(quote_count(s) % 2 == 0, F.split(s, _SPLIT_WHEN_EVEN, -1)).otherwise(
-        F.split(s, _SPLIT_WHEN_ODD, -1)
+    """Array of the raw fields of a line, split on commas outside double quotes.
+
+    Between quotes, every other part of the line is outside them; commas are marked
+    there only. The time taken grows with the line's length, whatever it holds.
+    """
+    parts = F.transform(
+        F.split(col(line), '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _FIELD_END)).otherwise(part)
     )
+    return F.split(F.array_join(parts, '"'), _FIELD_END, -1)
 
 
 def unquote(field: Column) -> Column:

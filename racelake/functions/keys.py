@@ -37,10 +37,17 @@ def date_text(d: str | Column) -> Column:
     return col(d).cast("string")
 
 
+def plain_number(x: str | Column) -> Column:
+    """A number's text without an exponent; a double keeps at least one fractional digit,
+    as in '1980.0' and '19800101.0'. Doubles beyond 20 digits stay as Spark writes them."""
+    text = col(x).cast("string")
+    plain = F.regexp_replace(col(x).try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def number_text_or_zero(x: str | Column) -> Column:
-    """A number as Spark writes it (a double keeps one fractional digit, as in
-    '1980.0'), or '0.0' when NULL."""
-    return F.coalesce(col(x).cast("string"), F.lit("0.0"))
+    """plain_number, or '0.0' when NULL."""
+    return F.coalesce(plain_number(x), F.lit("0.0"))
 
 
 def date_key(start: str | Column, end: str | Column) -> Column:

@@ -225,13 +225,14 @@ def exact_ratio(numerator: Column, denominator: Column, decimals: int = SPEED_DE
 
     The division runs on the decimal values the doubles print as, so a quotient that
     is exactly a half (60.327 / 6 = 10.0545) rounds up, as it would on paper, instead
-    of down from its binary approximation. Values too large for the decimal type fall
-    back to double division.
+    of down from its binary approximation. Values that the decimal type can't hold
+    exactly are divided as doubles.
     """
     n, d = numerator.try_cast(_MEASURE_DECIMAL), denominator.try_cast(_MEASURE_DECIMAL)
     exact = F.round(F.try_divide(n, d), decimals).cast("double")
     approximate = F.round(F.try_divide(numerator, denominator), decimals)
-    return F.when(n.isNotNull() & d.isNotNull(), exact).otherwise(approximate)
+    held = (n.cast("double") == numerator) & (d.cast("double") == denominator)
+    return F.when(held, exact).otherwise(approximate)
 
 
 def year_in_date_text(dates: str | Column) -> Column:

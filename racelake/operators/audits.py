@@ -13,7 +13,6 @@ from ..functions import parsing as P
 from ..schemas import FEED_COLUMNS
 from . import cleaning as C
 from .cleaning import DATE_PARSERS, SIZE_PARSERS
-from .dictionary import with_parsed_text
 
 # Athlete codes seen in the feed that look like misspelt or non-standard codes.
 SUSPECT_CODES = ("IRE", "DAN", "SVE", "NFI", "GRB", "TKS", "ACT")
@@ -99,13 +98,12 @@ def audit_suspect_codes(raw: DataFrame, codes: tuple[str, ...] | list[str] = SUS
 def rejection_counts(raw: DataFrame) -> DataFrame:
     """Rows entering and leaving each cleaning rule, applied in cleaning order.
 
-    Size labels and date texts are parsed once per distinct text, performances once
-    per row; the rules are then evaluated as flags and counted as running
+    Each text is parsed once per row; the rules are then evaluated as flags and counted as running
     conjunctions in one aggregation, so the report is a single pass over the rows.
     """
     parsed = (
-        raw.transform(lambda d: with_parsed_text(d, "event_distance_length", SIZE_PARSERS, source=raw))
-        .transform(lambda d: with_parsed_text(d, "event_dates", DATE_PARSERS, source=raw))
+        raw.transform(lambda d: C.with_parsed_text(d, "event_distance_length", SIZE_PARSERS))
+        .transform(lambda d: C.with_parsed_text(d, "event_dates", DATE_PARSERS))
         .transform(C.with_performance)
     )
     size_value, size_unit, perf_value = F.col("distance_length_value"), F.col("distance_length_type"), F.col("performance_value")
@@ -225,19 +223,15 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def landing_delay(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+def landing_delay(raw: DataFrame) -> DataFrame:
     """Per race year (of the parsed end date): result rows with readable dates and
     the minimum, exact median and maximum days from the race's end to the landing of
-    the file that carried the row. Pass `dates` (event_dates, end_date), e.g. from a
-    parsed dictionary, to avoid parsing each row's date text.
+    the file that carried the row.
 
     The exact median keeps a map of distinct delays per year, which is bounded by the
     number of distinct day counts, not by the number of rows.
     """
-    if dates is None:
-        ended = raw.select("loaded_at", P.end_date("event_dates").alias("end_date"))
-    else:
-        ended = raw.select("event_dates", "loaded_at").join(dates.select("event_dates", "end_date"), "event_dates")
+    ended = C.with_values_once(raw.select("loaded_at", "event_dates"), {"end_date": P.end_date("event_dates")})
     delays = ended.filter(F.col("end_date").isNotNull() & F.col("loaded_at").isNotNull()).select(
         F.year("end_date").alias("race_year"),
         F.datediff(F.to_date("loaded_at"), F.col("end_date")).alias("delay_days"),

@@ -7,6 +7,8 @@ batch or streaming frames alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,7 @@ from pyspark.sql import types as T
 from ..functions import parsing as P
 from ..functions.naming import snake_case
 
-# Parsers of the texts that repeat across rows: they are parsed once per distinct
-# text (see operators.dictionary) and joined back to the rows.
+# Columns parsed from one text.
 SIZE_PARSERS = {"distance_length_value": P.race_size_value, "distance_length_type": P.race_size_unit}
 DATE_PARSERS = {"start_date": P.start_date, "end_date": P.end_date}
 LABEL_PARSERS = {"name_of_event": P.event_name_part, "event_country_code": P.event_code_part}
@@ -46,13 +47,6 @@ def keep_matching_units(df: DataFrame) -> DataFrame:
     return df.filter(matching_units())
 
 
-def with_race_size(df: DataFrame, size: str = "event_distance_length") -> DataFrame:
-    """Add distance_length_value and distance_length_type parsed from the size text."""
-    return df.withColumns(
-        {"distance_length_value": P.race_size_value(size), "distance_length_type": P.race_size_unit(size)}
-    )
-
-
 def ultra_distance(value: str | Column = "distance_length_value", unit: str | Column = "distance_length_type") -> Column:
     u, v = P.col(unit), P.col(value)
     return ((u == "km") & (v > ULTRA_MIN_KM)) | (u == "h")
@@ -77,6 +71,11 @@ def with_values_once(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def with_parsed_text(df: DataFrame, column: str, parsers: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Add one column per parser of a text column, each parsed once per row."""
+    return with_values_once(df, {name: parse(column) for name, parse in parsers.items()})
+
+
 def with_performance(df: DataFrame, perf: str = "athlete_performance") -> DataFrame:
     """Add performance_value (hours or km) and performance_type parsed from the text.
     Parsing runs once per row however many filters then read the value."""
@@ -85,16 +84,6 @@ def with_performance(df: DataFrame, perf: str = "athlete_performance") -> DataFr
     )
 
 
-def with_event_label(df: DataFrame, label: str = "event_name") -> DataFrame:
-    """Add name_of_event and event_country_code split from the race label."""
-    return df.withColumns({"name_of_event": P.event_name_part(label), "event_country_code": P.event_code_part(label)})
-
-
-def with_date_range(df: DataFrame, dates: str = "event_dates") -> DataFrame:
-    """Add start_date and end_date parsed from the date text."""
-    return df.withColumns({"start_date": P.start_date(dates), "end_date": P.end_date(dates)})
-
-
 def plausible_age(year: str | Column = "year_of_event", birth_year: str | Column = "athlete_year_of_birth") -> Column:
     return P.age_at_race(year, birth_year).between(*AGE_RANGE)
 

@@ -18,7 +18,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`small` with a broadcast hint when it has at most max_rows rows.
 
-    The check reads at most max_rows + 1 rows, so it stays cheap whatever the size.
+    The count combines in the tasks that read the rows.
     """
-    rows = small.limit(max_rows + 1).count()
+    rows = small.count()
     return F.broadcast(small) if rows <= max_rows else small

@@ -7,7 +7,8 @@ and the final grouping see one row per race edition instead of one per finisher,
 race series with a tenth of all results costs no more than any other.
 
 Sums are exact decimals, so a mean does not depend on the order rows arrive in and a
-value on a rounding boundary always rounds the same way (halves away from zero).
+value on a rounding boundary always rounds the same way (halves away from zero). Where a
+value or a sum is too large for the decimal type, the mean is taken from doubles instead.
 """
 
 from __future__ import annotations
@@ -21,17 +22,36 @@ MART_DECIMALS = 2
 AGE_RANGE = (10, 95)
 
 
-def exact_mean(total: Column, rows: Column, decimals: int = MART_DECIMALS) -> Column:
-    """sum / count rounded half away from zero, computed in decimal, as a double."""
-    return F.round(total / rows.cast("decimal(20,0)"), decimals).cast("double")
+def _measure_sums(value: str, name: str) -> list[Column]:
+    """Exact and double sums of a measure, its rows, and whether the exact sum is whole."""
+    exact = F.col(value).try_cast(_SUM_TYPE)
+    return [
+        F.try_sum(exact).alias(f"_{name}_sum"),
+        F.sum(value).alias(f"_{name}_double"),
+        F.count(value).alias(f"_{name}_rows"),
+        ((F.count(exact) == F.count(value)) & (F.try_sum(exact).isNotNull() | (F.count(value) == 0))).alias(f"_{name}_whole"),
+    ]
+
+
+def _merged_sums(name: str) -> list[Column]:
+    return [
+        F.try_sum(f"_{name}_sum").alias(f"_{name}_sum"),
+        F.sum(f"_{name}_double").alias(f"_{name}_double"),
+        F.sum(f"_{name}_rows").alias(f"_{name}_rows"),
+        F.every(f"_{name}_whole").alias(f"_{name}_whole"),
+    ]
+
+
+def _mean(name: str, decimals: int = MART_DECIMALS) -> Column:
+    """sum / count rounded half away from zero, as a double; NULL without a value."""
+    total, double, rows, whole = (F.col(f"_{name}_{part}") for part in ("sum", "double", "rows", "whole"))
+    exact = F.round(F.try_divide(total, rows.cast("decimal(20,0)")), decimals).cast("double")
+    return F.when(whole & total.isNotNull(), exact).otherwise(F.round(F.try_divide(double, rows), decimals))
 
 
 def _edition_sums(fact: DataFrame) -> DataFrame:
     return fact.groupBy("event_id", "date_id").agg(
-        F.sum(F.col("performance_value").cast(_SUM_TYPE)).alias("_perf_sum"),
-        F.count("performance_value").alias("_perf_rows"),
-        F.sum(F.col("athlete_average_speed").cast(_SUM_TYPE)).alias("_speed_sum"),
-        F.count("athlete_average_speed").alias("_speed_rows"),
+        *_measure_sums("performance_value", "perf"), *_measure_sums("athlete_average_speed", "speed")
     )
 
 
@@ -51,17 +71,8 @@ def _event_mart(fact: DataFrame, events: DataFrame, dates: DataFrame, unit: str,
     )
     return (
         per_edition.groupBy(*keys)
-        .agg(
-            F.sum("_perf_sum").alias("_perf_sum"),
-            F.sum("_perf_rows").alias("_perf_rows"),
-            F.sum("_speed_sum").alias("_speed_sum"),
-            F.sum("_speed_rows").alias("_speed_rows"),
-        )
-        .select(
-            *keys,
-            exact_mean(F.col("_perf_sum"), F.col("_perf_rows")).alias(measure_name),
-            exact_mean(F.col("_speed_sum"), F.col("_speed_rows")).alias("average_speed"),
-        )
+        .agg(*_merged_sums("perf"), *_merged_sums("speed"))
+        .select(*keys, _mean("perf").alias(measure_name), _mean("speed").alias("average_speed"))
     )
 
 

@@ -1,9 +1,8 @@
 """Profiling queries over any table: shape, NULLs, cardinalities, summaries, top-k.
 
-Each profile is one distributed pass: counts and distinct counts for many columns are
-computed in a single aggregation (Spark expands the rows once for the distinct
-columns and combines map-side), then turned into one row per column with an
-array-of-structs explode of the single result row. Nothing is collected to the driver.
+Distinct counts take one aggregation per column over a scan of that column, joined
+into one result; other profiles are a single aggregation. Nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import parsing as P
+from ..functions.keys import plain_number
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType)
 QUANTILES = (0.25, 0.5, 0.75)
@@ -153,7 +153,7 @@ def birth_year_histogram(raw: DataFrame) -> DataFrame:
 
 def value_length_histogram(df: DataFrame, column: str = "athlete_year_of_birth") -> DataFrame:
     """Rows per text length of a column's values (a double as '1980.0' has 6)."""
-    return value_histogram(df, F.length(F.col(column).cast("string")), "value_length")
+    return value_histogram(df, F.length(plain_number(column)), "value_length")
 
 
 def athletes_by_gender(df: DataFrame, gender: str = "athlete_gender", athlete: str = "athlete_id") -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits as A
-from ..operators.dictionary import with_parsed_text
 from ..operators import cleaning as C
 from ..operators import countries as CC
 from ..operators import parsed_values as V
@@ -19,14 +18,13 @@ from ..operators import profiling as PR
 from ..operators import questions as Q
 from ..operators import resolution as R
 from ..operators import star as ST
-from ..session import new_work_folder
+from ..session import new_work_folder, temporary_table
 from ..sources import files as FL
 from ..sources import result_lines as RL
 from ..sources import tables as T
 from ..streaming.layers import update_fact
 from ..streaming.sinks import refresh_table
 from .gold import Star, build_star
-from .partitioning import spread_for_cpu_work
 from .silver import silver_results as build_silver
 
 
@@ -45,30 +43,21 @@ def _known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CC.known_codes(T.current_codes(spark, tables_dir), T.historical_codes(spark, tables_dir))
 
 
-def _spread_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw results for row-wise parsing of every row, spread over all cores."""
-    return spread_for_cpu_work(_raw(spark, tables_dir))
-
-
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_silver(
-        _spread_raw(spark, tables_dir), T.current_codes(spark, tables_dir), T.historical_codes(spark, tables_dir)
+        _raw(spark, tables_dir), T.current_codes(spark, tables_dir), T.historical_codes(spark, tables_dir)
     )
 
 
 def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written once to the shared folder and read back, so the fact and every
     dimension read stored rows instead of re-parsing the raw feed."""
-    path = f"{new_work_folder(spark, 'silver')}/silver_results"
-    refresh_table(_silver(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return temporary_table(spark, _silver(spark, tables_dir), "silver_results")
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """df written (overwritten) as a table in a fresh work folder and read back."""
-    path = f"{new_work_folder(spark, name)}/{name}"
-    refresh_table(df, path)
-    return spark.read.parquet(path)
+    """df written as a table in a fresh work folder and read back."""
+    return temporary_table(spark, df, name)
 
 
 def _star(spark: SparkSession, tables_dir: str) -> Star:
@@ -125,7 +114,7 @@ def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.landing_delay(_raw(spark, tables_dir), V.parsed_date_ranges(_raw(spark, tables_dir)))
+    return A.landing_delay(_raw(spark, tables_dir))
 
 
 def athlete_career(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +122,7 @@ def athlete_career(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.rejection_counts(_spread_raw(spark, tables_dir))
+    return A.rejection_counts(_raw(spark, tables_dir))
 
 
 # --------------------------------------------------------------- countries
@@ -267,12 +256,12 @@ def result_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_matching_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.keep_matching_units(_spread_raw(spark, tables_dir))
+    return C.keep_matching_units(_raw(spark, tables_dir))
 
 
 def keep_ultra_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _spread_raw(spark, tables_dir)
-    sized = with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS, source=raw)
+    raw = _raw(spark, tables_dir)
+    sized = C.with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS)
     return sized.filter(C.ultra_distance()).select(*raw.columns)
 
 
@@ -285,9 +274,9 @@ def keep_consistent_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_plausible_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _spread_raw(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     measured = (
-        with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS, source=raw)
+        C.with_parsed_text(raw, "event_distance_length", C.SIZE_PARSERS)
         .transform(C.with_performance)
         .filter(C.positive_measures())
         .transform(C.with_average_speed)

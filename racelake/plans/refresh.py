@@ -75,8 +75,8 @@ def refresh_layers(spark: SparkSession, landing: Landing, root: str) -> DataFram
 
     current = _read_codes(spark, root, "bronze_codes", CURRENT_CODES_SCHEMA)
     historical = _read_codes(spark, root, "bronze_codes_old", HISTORICAL_CODES_SCHEMA)
-    update_silver(spark, loc("bronze_results"), current, historical, loc("silver_results"), _checkpoint(root, "silver_results"))
-    update_fact(spark, loc("silver_results"), loc("fct_result"), _checkpoint(root, "fct_result"))
+    update_silver(spark, loc("bronze_results"), current, historical, loc("silver_results"), _checkpoint(root, "silver_results"), landing.results_files_per_batch)
+    update_fact(spark, loc("silver_results"), loc("fct_result"), _checkpoint(root, "fct_result"), landing.results_files_per_batch)
 
     silver = read_silver(spark, loc("silver_results"))
     fact = spark.read.parquet(loc("fct_result"))

@@ -20,7 +20,6 @@ from ..functions import parsing as P
 from ..operators import cleaning as C
 from ..operators.countries import country_lookup, resolve_country
 from ..operators.cleaning import DATE_PARSERS, LABEL_PARSERS, SIZE_PARSERS
-from ..operators.dictionary import with_parsed_text
 from ..operators.joins import broadcast_if_bounded
 from ..schemas import SILVER_COLUMNS
 
@@ -45,18 +44,17 @@ def kept_results(raw: DataFrame) -> DataFrame:
     """Raw rows that pass every validation rule, with their parsed measures, dates,
     gender label and speed. Repeated rows stay repeated.
 
-    Cheap rules run first. Size labels and date texts are parsed once per distinct
-    text (see operators.dictionary); the costlier per-row performance parsing runs
-    only on rows that passed every other rule.
+    Cheap rules run first, and each text is parsed once per row, only in rows that
+    passed the rules before.
     """
     return (
         raw.select(*_USED_FEED_COLUMNS)
         .transform(C.keep_matching_units)
         .transform(C.keep_plausible_age)
         .filter(P.is_consistent_gender("athlete_gender", "athlete_age_category"))
-        .transform(lambda d: with_parsed_text(d, "event_distance_length", SIZE_PARSERS, source=raw))
+        .transform(lambda d: C.with_parsed_text(d, "event_distance_length", SIZE_PARSERS))
         .transform(C.keep_ultra_distance)
-        .transform(lambda d: with_parsed_text(d, "event_dates", DATE_PARSERS, source=raw))
+        .transform(lambda d: C.with_parsed_text(d, "event_dates", DATE_PARSERS))
         .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .transform(C.with_performance)
         .filter(F.col("performance_value").isNotNull())
@@ -67,12 +65,11 @@ def kept_results(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_countries(df: DataFrame, lookup: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Split the race label and resolve the host and athlete country names. source
-    is the raw table df comes from, whose labels are parsed once each."""
+def with_countries(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Split the race label and resolve the host and athlete country names."""
     names = broadcast_if_bounded(lookup)
     return (
-        df.transform(lambda d: with_parsed_text(d, "event_name", LABEL_PARSERS, source=source))
+        df.transform(lambda d: C.with_parsed_text(d, "event_name", LABEL_PARSERS))
         .transform(lambda d: resolve_country(d, names, "event_country_code", "event_country", checked=True))
         .transform(lambda d: resolve_country(d, names, "athlete_country", "athlete_country_name", checked=True))
     )
@@ -99,7 +96,7 @@ def silver_results(raw: DataFrame, current: DataFrame, historical: DataFrame, lo
     lookup = lookup if lookup is not None else country_lookup(current, historical)
     return (
         kept_results(raw)
-        .transform(lambda d: with_countries(d, lookup, source=raw))
+        .transform(lambda d: with_countries(d, lookup))
         .transform(C.fill_unknown)
         .transform(with_keys)
         .withColumn("athlete_gender", F.col("gender_label"))

@@ -29,24 +29,6 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
     return data.withColumn("_fields", fields).withColumn("field_count", F.size("_fields"))
 
 
-def typed_results(lines: DataFrame) -> DataFrame:
-    """Lines with exactly the feed's field count as typed feed columns, plus
-    source_file and line_no. A field that does not parse as its type is NULL."""
-    good = split_data_lines(lines).filter(F.col("field_count") == len(FEED_FIELDS))
-    columns = []
-    for i, (name, data_type) in enumerate(FEED_FIELDS):
-        text = X.field_text(F.get(F.col("_fields"), i))
-        value = text if isinstance(data_type, T.StringType) else X.parse_number(text, data_type)
-        columns.append(value.cast(data_type).alias(name))
-    return good.select(*columns, "source_file", "line_no")
-
-
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Data lines whose field count is not the feed's, as they were read."""
-    bad = split_data_lines(lines).filter(F.col("field_count") != len(FEED_FIELDS))
-    return bad.select(*QUARANTINE_COLUMNS)
-
-
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per field position 1-13: the narrowest of int, bigint, double and string that
     holds every non-empty field of the well-formed data lines.

@@ -99,6 +99,26 @@ def test_silver_and_fact_streams_equal_batch(spark, landing, tmp_path):
     assert read_silver(spark, silver).count() == 2 * 2 * 2 + 1 * 2
 
 
+def test_batch_written_but_not_committed_adds_nothing_twice(spark, landing, tmp_path):
+    write(landing / "results", "b.csv", FILE_B)
+    bronze, silver, fact = (str(tmp_path / name) for name in ("bronze", "silver", "fact"))
+    ingest_results(spark, str(landing / "results"), bronze, str(tmp_path / "cp_b"), files_per_batch=1)
+    codes = spark.read.csv(str(landing / "codes"), header=True, schema=CURRENT_CODES_SCHEMA, encoding="ISO-8859-1")
+    old = spark.read.csv(str(landing / "codes_old"), header=True, sep=";", schema=HISTORICAL_CODES_SCHEMA, encoding="ISO-8859-1")
+
+    def update():
+        update_silver(spark, bronze, codes, old, silver, str(tmp_path / "cp_s"), files_per_batch=1)
+        update_fact(spark, silver, fact, str(tmp_path / "cp_f"), files_per_batch=1)
+        return read_silver(spark, silver).count(), spark.read.parquet(fact).count()
+
+    before = update()
+    commits = sorted((tmp_path / "cp_s" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    assert len(commits) == 2 and before[0] == before[1] > 0
+    for name in (commits[-1].name, f".{commits[-1].name}.crc"):  # as if the run had stopped before its last commit
+        (tmp_path / "cp_s" / "commits" / name).unlink()
+    assert update() == before
+
+
 def test_refresh_twice_changes_nothing(spark, landing, tmp_path):
     root = str(tmp_path / "layers")
     sizes = {r.table_name: r.row_count for r in refresh_layers(spark, Landing(
