@@ -43,7 +43,7 @@ FEATURES = [
     "length", "letter_digit_changes", "case_changes", "digits", "upper", "other", "distinct", "entropy", "hexadecimal",
     "dictionary", "assigned", "secret_words", "harmless_words", "example_path",
 ]
-MAX_TRAINING_ROWS = 50_000
+MAX_TRAINING_ROWS = 30_000
 TREES, DEPTH = 40, 8
 _COVERED = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _WORD = re.compile(r"[a-z0-9]+")
