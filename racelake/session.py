@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +68,17 @@ def temporary_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFram
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+_applications_with_package: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Sends this package to the executors, once per application. Operators that run
+    Python in tasks need it there, and a session may have started without it."""
+    if spark.sparkContext.applicationId not in _applications_with_package:
+        _applications_with_package.add(spark.sparkContext.applicationId)
+        folder = tempfile.mkdtemp(prefix="racelake-package-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        package = Path(__file__).resolve().parent
+        spark.sparkContext.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
