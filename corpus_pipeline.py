@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.llm import digests, leaks, queries, simhash
-from racelake.session import temporary_table
+from racelake.session import share_package, temporary_table
 from racelake.sources.tables import read_table
 
 
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder."""
+    share_package(spark)
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = temporary_table(spark, stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import share_package
 from ..sources.tables import read_table
 from . import digests, languages, leaks, packing, quality, simhash, substrings, token_counts, tokens
 
@@ -13,6 +14,7 @@ END_OF_DOCUMENT = 1
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    share_package(spark)
     return read_table(spark, tables_dir, "documents")
 
 
