@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from .batches import by_size
 
 # A candidate has 12 to 512 key characters and a digit, or 8 or more behind an assignment.
+# Names are tried at their first character only and never shortened again.
 CANDIDATE = re.compile(
-    r"(?:(?P<name>[A-Za-z_][\w.\-]{0,63})[\"']?[ \t]{0,3}(?::=|=>|=|:)[ \t]{0,3}[\"']?(?P<value>[A-Za-z0-9+/_.~\-]{8,512}))"
-    r"|(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]{0,511}[0-9])(?=[0-9+/_.~\-]{0,511}[A-Za-z])(?P<bare>[A-Za-z0-9+/_.~\-]{12,512})"
+    r"(?<![\w.\-])(?=[\d.\-]*+[^\W\d])(?P<name>[\w.\-]++)[\"']?[ \t]{0,3}(?::=|=>|=|:)[ \t]{0,3}[\"']?(?P<value>[A-Za-z0-9+/_.~\-]{8,512})"
+    r"|(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]{0,511}+[0-9])(?=[0-9+/_.~\-]{0,511}+[A-Za-z])(?P<bare>[A-Za-z0-9+/_.~\-]{12,512})"
 )
+# Every candidate stands in a line with one of these.
+HINT = re.compile("[0-9:=]")
 NEARBY_CHARS = 60
 
 # Words that secrets stand beside, words that harmless identifiers stand beside, words
@@ -74,6 +77,16 @@ def features(candidate: str, name: str, nearby: str, path: str) -> list[float]:
     ]
 
 
+def find_candidates(text: str) -> Iterator[re.Match]:
+    """Matches of CANDIDATE, looked for only in lines that can have one."""
+    end = 0
+    while hint := HINT.search(text, end):
+        start = text.rfind("\n", end, hint.start()) + 1
+        end = text.find("\n", hint.start())
+        end = len(text) if end < 0 else end
+        yield from CANDIDATE.finditer(text, start, end)
+
+
 def candidates(documents: DataFrame) -> DataFrame:
     """(doc_id, start, candidate, features) of every candidate in (doc_id, text, path).
 
@@ -85,7 +98,7 @@ def candidates(documents: DataFrame) -> DataFrame:
         for batch in by_size(batches):
             found = []
             for doc_id, text, path in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "path"))):
-                for m in CANDIDATE.finditer(text or ""):
+                for m in find_candidates(text or ""):
                     group = "value" if m["value"] else "bare"
                     start, stop = m.span(group)
                     nearby = f"{text[max(0, start - NEARBY_CHARS) : start]} {text[stop : stop + NEARBY_CHARS]}"
