@@ -13,6 +13,7 @@ own, and each worker keeps the counts of words it has met.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -29,6 +30,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
 REMEMBERED_WORDS = 500_000
 REMEMBERED_PAIRS = 1_000_000
+MISSING: dict[str, bool] = {}  # stands for what no piece ends with
 _WORDS = re.compile(rb" +[^ \n]*|\n|[^ \n]+")
 
 
@@ -40,8 +42,12 @@ class PrefixCounter:
         joined = [piece for piece in self.rank if len(piece) > 1]
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in joined) or {c for p in joined for c in p} - self.rank.keys():
             raise ValueError(f"{model_file}: pieces continue after a space or a line break, or hold unknown characters")
-        self.endings = {piece[i:] for piece in self.rank for i in range(len(piece))}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # For each ending of a piece, whether it is a piece that can stand behind another
+        # one; endings that are no pieces stand behind none.
+        self.behind: dict[str, dict[str, bool] | None] = {piece[i:]: None for piece in self.rank for i in range(len(piece))}
+        self.behind.update((piece, {}) for piece in self.rank)
+        self.pairs = 0
+        self.latest: tuple[str, list[str], list[int]] = ("", [""], [0])
         self.memory = WordMemory(lambda words: map(self._remembered, words), REMEMBERED_WORDS)
 
     def _merged(self, text: str) -> list[str]:
@@ -58,38 +64,48 @@ class PrefixCounter:
 
     def _adjacent(self, before: str, piece: str) -> bool:
         """Whether an encoding can have these two pieces side by side; '' is a start."""
-        found = self.pairs.get((before, piece))
-        if found is None:
-            if len(self.pairs) >= REMEMBERED_PAIRS:
-                self.pairs.clear()
-            found = self._merged(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = found
+        if self.pairs >= REMEMBERED_PAIRS:
+            self.behind.update((piece, {}) for piece in self.rank)
+            self.pairs = 0
+        found = self._merged(before + piece) == ([before, piece] if before else [piece])
+        self.behind[piece][before] = found
+        self.pairs += 1
         return found
 
     def word_counts(self, word: str) -> list[int]:
-        """Tokens of the word's first 1, 2, ... characters."""
-        last, counts = [""], [0]
-        for end in range(1, len(word) + 1):
-            for start in range(end - 1, -1, -1):
+        """Tokens of the word's first 1, 2, ... characters. What it shares with the word
+        counted before is not counted again."""
+        (latest, last, counts), behind, same = self.latest, self.behind, 0
+        for one, other in zip(word, latest):
+            if one != other:
+                break
+            same += 1
+        del last[same + 1 :], counts[same + 1 :]
+        for end in range(same + 1, len(word) + 1):
+            start = end - 1
+            while start >= 0:
                 piece = word[start:end]
-                if piece not in self.endings:
+                befores = behind.get(piece, MISSING)
+                if befores is MISSING:
                     start = -1
                     break
-                if piece in self.rank and self._adjacent(last[start], piece):
-                    break
-            else:
-                start = -1
+                if befores is not None:
+                    fits = befores.get(last[start])
+                    if self._adjacent(last[start], piece) if fits is None else fits:
+                        break
+                start -= 1
             if start < 0:  # a character without a piece: one token for each of its bytes
                 last.append("")
                 counts.append(counts[-1] + len(word[end - 1].encode()))
             else:
                 last.append(piece)
                 counts.append(counts[start] + 1)
+        self.latest = word, last, counts
         return counts[1:]
 
     def _remembered(self, word: bytes) -> tuple[int, bytes]:
         counts = self.word_counts(word.decode().replace(" ", SPACE))
-        return counts[-1], np.array(counts, np.uint32).tobytes()
+        return counts[-1], array("I", counts).tobytes()
 
     @staticmethod
     def words(text: bytes) -> list[bytes]:

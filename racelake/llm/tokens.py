@@ -38,9 +38,9 @@ class WordMemory(dict):
         self.learn, self.bound = learn, bound
 
     def meet(self, texts: list[list[bytes]]) -> None:
-        """Makes sure that every word of the texts is present."""
+        """Makes sure that every word of the texts is present; learns new ones in order."""
         words = set().union(*texts)
-        unknown = list(words.difference(self))
+        unknown = sorted(words.difference(self))
         if len(self) + len(unknown) > self.bound:
             # Words met again now are the frequent ones.
             kept = {word: self[word] for word in words.intersection(self)}
