@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import temporary_table
 from .batches import by_size
 
 # A candidate has 12 to 512 key characters and a digit, or 8 or more behind an assignment.
@@ -113,9 +114,13 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> RandomForestClassificationModel:
     """A forest from labelled findings (text, path, label): the text around one candidate,
-    and 1 if it is a secret, else 0. At most max_rows of them are used."""
-    labelled = findings.where("label in (0, 1)").limit(max_rows)
-    rows = candidates(labelled.select(F.col("label").alias("doc_id"), "text", "path"))
+    and 1 if it is a secret, else 0. Of more than max_rows findings, a share of about that
+    many is used, chosen by a hash of the text."""
+    labelled = temporary_table(findings.sparkSession, findings.where("label in (0, 1)").select("text", "path", "label"), "labelled-findings")
+    share = min(1.0, max_rows / max(labelled.count(), 1))
+    used = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # Stored, since training reads its rows several times.
+    rows = temporary_table(findings.sparkSession, candidates(used.select(F.col("label").alias("doc_id"), "text", "path")), "training-rows")
     table = rows.select(F.col("doc_id").cast("double").alias("label"), array_to_vector("features").alias("features"))
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=3, seed=7).fit(table)
 
