@@ -1,7 +1,7 @@
 """Secrets in documents: passwords, keys and tokens that should not be trained on.
 
-Candidates are long runs of key characters that mix letters and digits, or stand behind an
-assignment. Most of what looks like that is none: hashes, identifiers, versions and
+Candidates are long runs of key characters that mix letters and digits, and values behind
+an assignment. Most of what looks like that is none: hashes, identifiers, versions and
 placeholders. A random forest, trained on findings that people have labelled, removes the
 false positives by the candidate's length, its transitions between kinds of characters,
 the share of it that dictionary words cover, the document's path and the words beside it.
@@ -22,12 +22,28 @@ from pyspark.sql import functions as F
 from ..session import temporary_table
 from .batches import by_size
 
-# A candidate has 12 to 512 key characters and a digit, or 8 or more behind an assignment.
-# Names are tried at their first character only and never shortened again.
+# A candidate is a run of 12 key characters or more with a letter and a digit, or an assigned
+# value of 8 characters or more. Runs and names are tried at their first character only and
+# never shortened again, which keeps the search linear.
+_NAME = r"[\w.\-]++[\"']?"
+_TIGHT = rf"(?<![\w.\-])(?=[\d.\-]*+[^\W\d]){_NAME}(?::=|=>|=|:)=*+[^\s=]"
+_BARE = r"(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]*+[0-9])(?=[0-9+/_.~\-]*+[A-Za-z])[A-Za-z0-9+/_.~\-]{12,512}"
+BARE = re.compile(_BARE)
 CANDIDATE = re.compile(
-    r"(?<![\w.\-])(?=[\d.\-]*+[^\W\d])(?P<name>[\w.\-]++)[\"']?[ \t]{0,3}(?::=|=>|=|:)[ \t]{0,3}[\"']?(?P<value>[A-Za-z0-9+/_.~\-]{8,512})"
-    r"|(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]{0,511}+[0-9])(?=[0-9+/_.~\-]{0,511}+[A-Za-z])(?P<bare>[A-Za-z0-9+/_.~\-]{12,512})"
+    rf"(?<![\w.\-])(?=[\d.\-]*+[^\W\d])(?P<name>[\w.\-]++)[\"']?[ \t]{{0,3}}(?::=|=>|=|:)[ \t]{{0,3}}|{_BARE}"
 )
+MIN_ASSIGNED = 8
+SPACE = re.compile(r"\s")
+QUOTED = re.compile(r"""(?P<quote>["'])(?P<value>(?:(?!(?P=quote))[^\\]|\\.)*+)(?P=quote)""")
+# Text in quotes of one kind; an apostrophe within a word opens none.
+QUOTATIONS = [re.compile(rf"(?<![\w\\]){q}(?:[^{q}\\]|\\.)*+{q}") for q in "\"'"]
+# An unquoted value ends at white space or before the next assignment. Behind the name of a
+# secret, which may hold any sign, that one must follow a separator.
+UNQUOTED = re.compile(rf"[\"']?(?P<value>(?:(?!{_TIGHT})\S)*+)")
+UNQUOTED_SECRET = re.compile(rf"[\"']?(?P<value>(?:(?![\"']?[)\]}}]{{0,9}}+[&,;][\[{{(]{{0,9}}+[\"']?{_TIGHT})\S)*+)")
+SECRET_NAME = re.compile("pass|pwd|secret|token|key|credential|auth|bearer", re.IGNORECASE)
+# A value that is the name of another assignment; "=" before white space may be padding.
+INNER_NAME = re.compile(rf"[\"']?(?=[\d.\-]*+[^\W\d])(?P<name>[\w.\-]++)[\"']?(?:[ \t]{{0,3}}(?::=|=>|:)|[ \t]{{1,3}}=|=[^\s=])")
 # Every candidate stands in a line with one of these.
 HINT = re.compile("[0-9:=]")
 NEARBY_CHARS = 60
@@ -78,14 +94,47 @@ def features(candidate: str, name: str, nearby: str, path: str) -> list[float]:
     ]
 
 
-def find_candidates(text: str) -> Iterator[re.Match]:
-    """Matches of CANDIDATE, looked for only in lines that can have one."""
+def find_candidates(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, stop, name) of every candidate, looked for only in lines that can have one.
+
+    An assigned value reaches to its closing quote, or to white space or the end of a quotation around it if unquoted; the name is
+    empty for other runs. A value that names another assignment is none. Values of several words, and those behind names that don't speak of
+    secrets, are searched for further candidates inside.
+    """
     end = 0
     while hint := HINT.search(text, end):
         start = text.rfind("\n", end, hint.start()) + 1
         end = text.find("\n", hint.start())
         end = len(text) if end < 0 else end
-        yield from CANDIDATE.finditer(text, start, end)
+        yield from _in_line(text, start, end)
+
+
+def _in_line(text: str, at: int, end: int) -> Iterator[tuple[int, int, str]]:
+    quotations = [q.finditer(text, at, end) for q in QUOTATIONS]
+    around = [next(q, None) for q in quotations]
+    while m := CANDIDATE.search(text, at, end):
+        if not m["name"]:
+            yield *m.span(), ""
+            at = m.start() + 1  # the run may end in the name of an assignment
+            continue
+        at = m.end()
+        secret = bool(SECRET_NAME.search(m["name"]))
+        inner = INNER_NAME.match(text, at, end)
+        start = stop = at
+        if not inner or secret and not SECRET_NAME.search(inner["name"]):
+            value, limit = QUOTED.match(text, at, end), end
+            for i, q in enumerate(quotations):
+                while around[i] and around[i].end() <= at:
+                    around[i] = next(q, None)
+                if around[i] and around[i].start() < at:
+                    limit = min(limit, around[i].end() - 1)
+            value = value or (UNQUOTED_SECRET if secret else UNQUOTED).match(text, at, max(at, limit))
+            start, stop = value.span("value")
+        if stop - start >= MIN_ASSIGNED:
+            yield start, stop, m["name"]
+            at = stop if secret and not SPACE.search(text, start, stop) else start + 1
+        elif bare := BARE.match(text, m.start(), end):
+            yield *bare.span(), ""
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -99,11 +148,9 @@ def candidates(documents: DataFrame) -> DataFrame:
         for batch in by_size(batches):
             found = []
             for doc_id, text, path in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "path"))):
-                for m in find_candidates(text or ""):
-                    group = "value" if m["value"] else "bare"
-                    start, stop = m.span(group)
+                for start, stop, name in find_candidates(text or ""):
                     nearby = f"{text[max(0, start - NEARBY_CHARS) : start]} {text[stop : stop + NEARBY_CHARS]}"
-                    found.append((doc_id, start, m[group], features(m[group], m["name"] or "", nearby, path or "")))
+                    found.append((doc_id, start, text[start:stop], features(text[start:stop], name, nearby, path or "")))
             columns = list(zip(*found)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "candidate", "features"])

@@ -17,6 +17,25 @@ def made_up_findings(seed, n):
     return [(f"some text {make()} more", "src/main.py", label) for _ in range(n) for label, make in [pick.choice(shapes)]]
 
 
+def test_assigned_values_are_found_whole():
+    # Invented passwords; none is or was a real credential.
+    cases = {
+        "password=p@ssw0rd!23": "p@ssw0rd!23",
+        "a password=Tr0ub4dor&3xyz b": "Tr0ub4dor&3xyz",
+        "note: password=hunter22": "hunter22",
+        "note: password: hunter22": "hunter22",
+        "password = 'two words, 9 more' b": "two words, 9 more",
+        "password: abc:def=12345": "abc:def=12345",
+        "?user=bob&password=p@ssw0rd!23&x=1": "p@ssw0rd!23",
+        '{"a":1,"password":"hunter22","b":2}': "hunter22",
+        'send -d "password=hunter22" now': "hunter22",
+        "v12345678/password=hunter22": "hunter22",
+    }
+    for text, secret in cases.items():
+        found = [text[start:stop] for start, stop, name in secret_scan.find_candidates(text) if name == "password"]
+        assert found == [secret], text
+
+
 def test_unseen_findings_are_told_apart(spark):
     model = secret_scan.train(spark.createDataFrame(made_up_findings(1, 1500), "text string, path string, label int"))
     unseen = made_up_findings(2, 400)
