@@ -10,6 +10,7 @@ the share of it that dictionary words cover, the document's path and the words b
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from .batches import by_size
 # never shortened again, which keeps the search linear.
 _NAME = r"[\w.\-]++[\"']?"
 _TIGHT = rf"(?<![\w.\-])(?=[\d.\-]*+[^\W\d]){_NAME}(?::=|=>|=|:)=*+[^\s=]"
-_BARE = r"(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]*+[0-9])(?=[0-9+/_.~\-]*+[A-Za-z])[A-Za-z0-9+/_.~\-]{12,512}"
+_BARE = r"(?<![A-Za-z0-9+/_.~\-])(?=[A-Za-z+/_.~\-]*+[0-9])(?=[0-9+/_.~\-]*+[A-Za-z])[A-Za-z0-9+/_.~\-]{12,}+"
 BARE = re.compile(_BARE)
 CANDIDATE = re.compile(
     rf"(?<![\w.\-])(?=[\d.\-]*+[^\W\d])(?P<name>[\w.\-]++)[\"']?[ \t]{{0,3}}(?::=|=>|=|:)[ \t]{{0,3}}|{_BARE}"
@@ -72,14 +73,14 @@ _WORD = re.compile(r"[a-z0-9]+")
 def features(candidate: str, name: str, nearby: str, path: str) -> list[float]:
     """The numbers that the forest sees, in the order of FEATURES."""
     n = len(candidate)
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in candidate]
-    pairs = list(zip(kinds, kinds[1:]))
-    shares = np.unique(list(candidate), return_counts=True)[1] / n
+    kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in candidate)
+    pairs = Counter(zip(kinds, kinds[1:]))
+    shares = np.array(list(Counter(candidate).values())) / n
     beside = set(_WORD.findall(f"{name} {nearby}".lower().replace("_", " ")))
     return [
         float(n),
-        sum((a == "d") != (b == "d") for a, b in pairs) / n,
-        sum({a, b} == {"u", "l"} for a, b in pairs) / n,
+        sum(times for (a, b), times in pairs.items() if (a == "d") != (b == "d")) / n,
+        sum(times for pair, times in pairs.items() if set(pair) == {"u", "l"}) / n,
         kinds.count("d") / n,
         kinds.count("u") / n,
         kinds.count("o") / n,

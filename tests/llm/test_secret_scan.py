@@ -36,6 +36,14 @@ def test_assigned_values_are_found_whole():
         assert found == [secret], text
 
 
+def test_long_runs_are_found_whole():
+    # Invented runs of key characters.
+    for run in ("aB3-" * 5_000, "a" * 600 + "1", "7" * 600 + "x"):
+        for text, name in ((f"see {run} here", ""), (f"token={run} here", "token")):
+            assert [(text[a:b], n) for a, b, n in secret_scan.find_candidates(text)] == [(run, name)]
+    assert secret_scan.features("aB3-" * 5_000, "", "", "")[:4] == [20_000, 0.5, 0.25, 0.25]
+
+
 def test_unseen_findings_are_told_apart(spark):
     model = secret_scan.train(spark.createDataFrame(made_up_findings(1, 1500), "text string, path string, label int"))
     unseen = made_up_findings(2, 400)
