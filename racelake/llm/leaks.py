@@ -87,27 +87,30 @@ class Items:
     words: list[np.ndarray]
     seeds: np.ndarray  # sorted hashes
     seed_items: np.ndarray
+    seed_places: np.ndarray  # how often the item has the seed
 
     @classmethod
     def of(cls, rows: list, min_match: int) -> Items:
         vocabulary: dict[str, int] = {}
         words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall(r.text.lower())], np.int64) for r in rows]
-        hashes = [np.unique(run_hashes(w, min_match)) for w in words]
+        hashes, places = zip(*(np.unique(run_hashes(w, min_match), return_counts=True) for w in words))
         seeds, items = np.concatenate(hashes), np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
         order = np.argsort(seeds, kind="stable")
-        return cls(vocabulary, [r.item_id for r in rows], words, seeds[order], items[order])
+        return cls(vocabulary, [r.item_id for r in rows], words, seeds[order], items[order], np.concatenate(places)[order])
 
     def sharing_a_seed(self, document: np.ndarray, min_match: int, min_coverage: float) -> np.ndarray:
-        """Items whose seeds in the document could cover enough of them."""
+        """Items whose seeds in the document could cover enough of them: a tile has at most
+        min_match words for each place where a seed begins."""
         zeros = np.concatenate(([0], np.cumsum(document == 0)))
         if len(zeros) <= min_match or not (whole := zeros[min_match:] == zeros[:-min_match]).any():
             return np.zeros(0, np.int64)
         hashes = np.unique(run_hashes(document, min_match)[whole])
         first, last = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, "right")
-        met = np.concatenate([self.seed_items[a:b] for a, b in zip(first, last)] or [np.zeros(0, np.int64)])
-        items, seeds = np.unique(met, return_counts=True)
+        met = np.concatenate([np.arange(a, b) for a, b in zip(first, last) if a < b] or [np.zeros(0, np.int64)])
+        items, which = np.unique(self.seed_items[met], return_inverse=True)
+        places = np.bincount(which, self.seed_places[met], len(items))
         lengths = np.array([len(self.words[i]) for i in items])
-        return items[seeds * min_match >= min_coverage * lengths]
+        return items[places * min_match >= min_coverage * lengths]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list]:

@@ -35,6 +35,14 @@ def test_tiling_matches_the_plain_version():
             assert tiled_words(np.array(document), np.array(item), least) == plain_tiling(document, item, least)
 
 
+def test_finds_items_that_repeat_their_own_words(spark):
+    # Invented items.
+    items = {1: "0 1 " * 20, 2: "la " * 60, 3: "row row row your boat " * 12}
+    documents = [(i, f"some words before {text} and some behind") for i, text in items.items()]
+    found = find_leaks(spark, spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(i, i, 1.0) for i in items]
+
+
 def test_finds_whole_reordered_and_edited_items_only(spark):
     # Invented words; no text of a real benchmark.
     item = [f"item{i}" for i in range(40)]
