@@ -3,6 +3,10 @@
 Each stage is (name, function). A function takes (spark, docs, tables_dir) and returns the
 documents it keeps, with the columns of the documents table; the last one returns the
 packed pieces. `run` writes each stage's result and hands the written table to the next.
+
+Documents are dropped by doc_id, which the documents table promises to be unique and not
+null. In other inputs a row without doc_id is never dropped, not even if it is a copy or
+holds benchmark items, and rows that share a doc_id stay or go together.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from racelake.sources.tables import read_table
 
 
 def _drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that ids (doc_id) doesn't name."""
+    """The documents that ids (doc_id) doesn't name, and all rows without doc_id."""
     return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -6,6 +6,17 @@ import corpus_pipeline
 from racelake.llm.leaks import find_leaks
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    item = max((r.text for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r.text), key=len)
+    # Made-up rows: copies, a repeated row, an id with two texts, and benchmark items.
+    rows = [(1, "one text"), (2, "one text"), (None, "one text"), (3, "other"), (3, "its own"), (4, "other"), (4, "other"), (5, item), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda stage: sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, tables).collect()))
+    assert kept(corpus_pipeline.distinct_documents) == sorted([(2, "one text"), (0, "one text"), (4, "other"), (4, "other"), (5, item), (0, item)])
+    assert kept(corpus_pipeline.unseen_documents) == sorted((i or 0, text) for i, text in rows if i != 5)
+
+
 def test_stages(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
