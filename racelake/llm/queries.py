@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ..session import share_package
 from ..sources.tables import read_table
-from . import digests, languages, leaks, packing, quality, simhash, substrings, token_counts, tokens
+from . import digests, filter_audit, languages, leaks, neighbours, packing, phrases, quality, simhash, substrings, token_counts, tokens
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+NEAREST_VECTORS = 10
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,21 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and how much of it fits a training sequence."""
     model = tokens.tokenizer_file(token_counts.PIECE_MODEL)
     return token_counts.token_counts(_documents(spark, tables_dir), model, SEQUENCE_TOKENS).drop("prefix_tokens")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most, with their counts."""
+    return phrases.collocations(spark, _documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each cleaning filter removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(spark, _documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest vectors of every hundredth vector, found among all others."""
+    share_package(spark)
+    vectors = read_table(spark, tables_dir, "embeddings")
+    index = neighbours.build_index(spark, vectors, NEAREST_VECTORS)
+    return neighbours.search(spark, index, vectors.where("vec_id % 100 = 0"), NEAREST_VECTORS)
