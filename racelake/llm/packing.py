@@ -91,9 +91,16 @@ def plan_places(counts: dict[int, int], capacity: int) -> list[Places]:
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
     """Every row of `pieces` (length long from 1 to capacity, and any other columns) with
-    its sequence_id and offset. Sequences have no gaps before their end."""
-    columns = [F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
-    given = pieces.select(*columns)
+    its sequence_id and offset. Sequences have no gaps before their end.
+
+    Repeated rows are placed each time, pieces of equal length in any order, and nulls in
+    other columns stay. Columns named sequence_id, offset, _task, _rank or _before are
+    replaced or left out.
+    """
+    columns = [F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset", "_task", "_rank", "_before")]
+    # Stored first: ranking in the stage that makes the pieces would take a second Python
+    # worker beside each one that holds a tokenizer.
+    given = temporary_table(spark, pieces.select(*columns), "pieces")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()

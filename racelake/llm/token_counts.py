@@ -28,7 +28,6 @@ from .tokens import WordMemory
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
-REMEMBERED_WORDS = 500_000
 REMEMBERED_PAIRS = 1_000_000
 MISSING: dict[str, bool] = {}  # stands for what no piece ends with
 _WORDS = re.compile(rb" +[^ \n]*|\n|[^ \n]+")
@@ -48,7 +47,7 @@ class PrefixCounter:
         self.behind.update((piece, {}) for piece in self.rank)
         self.pairs = 0
         self.latest: tuple[str, list[str], list[int]] = ("", [""], [0])
-        self.memory = WordMemory(lambda words: map(self._remembered, words), REMEMBERED_WORDS)
+        self.memory = WordMemory(lambda words: map(self._remembered, words))
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text: joins the best pair until none is left."""

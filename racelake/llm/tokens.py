@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .batches import by_size, utf8
+from .batches import by_size, rows_by_size, utf8
 
-# Words a worker remembers, about 200 bytes each. Beyond it, only those in use stay.
-REMEMBERED_WORDS = 500_000
+# Memory, about, that a worker's known words take. Beyond it, only those in use stay.
+REMEMBERED_BYTES = 100_000_000
+# Bytes of new words learned in one go.
+LEARNED_AT_ONCE = 250_000
 WORD_MODEL = "word_bpe_49k.json"
 END_OF_WORD = "</w>"
 _AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
@@ -32,21 +34,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemory(dict):
-    """What `learn` returns for each word, remembered up to a bound."""
+    """What `learn` returns for each word, remembered up to a bound in bytes."""
 
-    def __init__(self, learn: Callable[[list[bytes]], Iterable], bound: int = REMEMBERED_WORDS) -> None:
-        self.learn, self.bound = learn, bound
+    def __init__(self, learn: Callable[[list[bytes]], Iterable], bound: int = REMEMBERED_BYTES) -> None:
+        self.learn, self.bound, self.held = learn, bound, 0
+
+    @staticmethod
+    def cost(words: Iterable[bytes]) -> int:
+        """Memory that words take with what is learned of them: at most about five bytes
+        for each of theirs, and the objects around them."""
+        sizes = list(map(len, words))
+        return 200 * len(sizes) + 6 * sum(sizes)
 
     def meet(self, texts: list[list[bytes]]) -> None:
         """Makes sure that every word of the texts is present; learns new ones in order."""
         words = set().union(*texts)
         unknown = sorted(words.difference(self))
-        if len(self) + len(unknown) > self.bound:
+        new = self.cost(unknown)
+        if self.held + new > self.bound:
             # Words met again now are the frequent ones.
             kept = {word: self[word] for word in words.intersection(self)}
             self.clear()
             self.update(kept)
-        self.update(zip(unknown, self.learn(unknown)))
+            self.held = self.cost(kept)
+        for rows in rows_by_size(list(map(len, unknown)), LEARNED_AT_ONCE):
+            some = unknown[rows]
+            self.update(zip(some, self.learn(some)))
+        self.held += new
 
 
 class WordTokenizer:
