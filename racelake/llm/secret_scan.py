@@ -160,22 +160,27 @@ def candidates(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(search, "doc_id long, start long, candidate string, features array<double>")
 
 
-def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> RandomForestClassificationModel:
+def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> RandomForestClassificationModel | None:
     """A forest from labelled findings (text, path, label): the text around one candidate,
     and 1 if it is a secret, else 0. Of more than max_rows findings, a share of about that
-    many is used, chosen by a hash of the text."""
+    many is used, chosen by a hash of the text. Repeated findings weigh more. Unless there
+    are candidates of both labels, nothing can be learned and the result is None."""
     labelled = temporary_table(findings.sparkSession, findings.where("label in (0, 1)").select("text", "path", "label"), "labelled-findings")
     share = min(1.0, max_rows / max(labelled.count(), 1))
     used = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     # Stored, since training reads its rows several times.
     rows = temporary_table(findings.sparkSession, candidates(used.select(F.col("label").alias("doc_id"), "text", "path")), "training-rows")
+    if rows.select("doc_id").distinct().count() < 2:
+        return None
     table = rows.select(F.col("doc_id").cast("double").alias("label"), array_to_vector("features").alias("features"))
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=3, seed=7).fit(table)
 
 
-def scan(documents: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def scan(documents: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     """(doc_id, start, secret, probability) of the candidates that the forest takes for
-    secrets, in the whole texts of (doc_id, text, path)."""
+    secrets, in the whole texts of (doc_id, text, path). Without a forest none is."""
+    if model is None:
+        return documents.sparkSession.createDataFrame([], "doc_id long, start long, secret string, probability double")
     rows = candidates(documents).withColumn("features", array_to_vector("features"))
     judged = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
     return judged.where("probability >= 0.5").select("doc_id", "start", F.col("candidate").alias("secret"), "probability")

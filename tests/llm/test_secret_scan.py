@@ -56,3 +56,11 @@ def test_unseen_findings_are_told_apart(spark):
     for r in found.collect():
         assert unseen[r.doc_id][0][r.start :].startswith(r.secret)
     assert secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string, path string, x string").limit(0), model).count() == 0
+
+
+def test_nothing_is_learned_from_one_label(spark):
+    documents = spark.createDataFrame([(1, "password=p@ssw0rd!23", "a")], "doc_id long, text string, path string")  # invented
+    for findings in ([], [f for f in made_up_findings(1, 50) if f[2] == 0], [("no candidate", "a", 1)] * 3):
+        model = secret_scan.train(spark.createDataFrame(findings, "text string, path string, label int"))
+        found = secret_scan.scan(documents, model)
+        assert model is None and found.count() == 0 and found.columns == ["doc_id", "start", "secret", "probability"]
