@@ -34,7 +34,7 @@ from .batches import by_size, utf8
 MAX_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 26  # bits of the bitmap of frequent phrases: 8 MB
 RANKING_BUCKETS = 256
 
@@ -66,7 +66,8 @@ def transformed(words: np.ndarray) -> np.ndarray:
 
 
 def indexed_shards(documents: DataFrame) -> DataFrame:
-    """(lang, before, words): the index of every shard and language, words by number."""
+    """(lang, places, before, words): the index of every shard and language, words by number.
+    before is compressed, since a task holds all indexes that it reads at once."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
@@ -74,9 +75,11 @@ def indexed_shards(documents: DataFrame) -> DataFrame:
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, (numbers, parts) in shard.items():
-                before = pa.array(transformed(np.concatenate(parts)).astype(np.int32))
-                whole = [pa.ListArray.from_arrays([0, len(v)], v) for v in (before, pa.array(list(numbers), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), *whole], ["lang", "before", "words"])
+                before = transformed(np.concatenate(parts)).astype("<i4")
+                packed = pa.compress(before.tobytes(), "zstd", asbytes=True)
+                words = pa.array([list(numbers)], pa.list_(pa.binary()))
+                whole = [pa.array([lang]), pa.array([len(before)]), pa.array([packed], pa.binary()), words]
+                yield pa.RecordBatch.from_arrays(whole, ["lang", "places", "before", "words"])
             shard.clear()
 
         for batch in by_size(batches):
@@ -94,7 +97,7 @@ def indexed_shards(documents: DataFrame) -> DataFrame:
         yield from flush()
 
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(index, "lang string, before array<int>, words array<binary>")
+    return rows.mapInArrow(index, "lang string, places long, before binary, words array<binary>")
 
 
 def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
@@ -147,8 +150,9 @@ def phrase_counts(index: DataFrame, length: int, frequent: list[Broadcast]) -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmaps = [bitmap.value for bitmap in frequent]
         for batch in batches:
-            for lang, before, words in zip(*(batch.column(i) for i in range(3))):
-                phrases, counts = shard_phrases(lang.as_py(), before.values.to_numpy(), words.values, length, bitmaps)
+            for lang, places, packed, words in zip(*(batch.column(i) for i in range(4))):
+                before = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * places.as_py(), "zstd"), "<i4")
+                phrases, counts = shard_phrases(lang.as_py(), before, words.values, length, bitmaps)
                 langs = pa.DictionaryArray.from_arrays(pa.array(np.zeros(len(phrases), np.int32)), pa.array([lang.as_py()])).cast(pa.string())
                 whole = pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
                 yield from (whole.slice(start, 50_000) for start in range(0, len(phrases), 50_000))
