@@ -7,10 +7,11 @@ splits by the words before it into the runs of longer phrases, each of which lie
 the run of its own beginning, so a phrase is extended in both directions at once and its
 count is the length of its run.
 
-Phrases are counted one length after the other and their counts added over the shards. A
-phrase is only looked for if its beginning and its end, one word shorter, are frequent; a
-bitmap of fixed size tells the shards which ones may be. It lets too many through when many
-phrases are frequent, and never too few, so counts are exact at any size.
+Counts are added over the shards. To shuffle few phrases, hashes of the phrases of each
+length are counted first, and a bitmap of fixed size tells the shards which ones may be
+frequent. Only these are extended to the next length and counted as text in the end. The
+bitmaps let too many through when a great many phrases are frequent, and never too few, so
+counts are exact at any size.
 
 A null text is empty and a null language is 'und'. Repeated documents count each time.
 """
@@ -18,6 +19,7 @@ A null text is empty and a null language is 'und'. Repeated documents count each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
 SHARD_WORDS = 1_000_000
-FILTER_BITS = 1 << 26  # bits of the bitmap of frequent phrases: 8 MB
+FILTER_BITS = 1 << 27  # bits of each bitmap of frequent phrases: 16 MB
 RANKING_BUCKETS = 256
+BATCH_ROWS = 50_000
 
 # Lower-cases A-Z, and makes every mark that ends a piece a full stop.
 _CAPITALS, _PIECE_ENDS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b",;:!?\n\x0b\x0c\r"
@@ -66,8 +69,9 @@ def transformed(words: np.ndarray) -> np.ndarray:
 
 
 def indexed_shards(documents: DataFrame) -> DataFrame:
-    """(lang, places, before, words): the index of every shard and language, words by number.
-    before is compressed, since a task holds all indexes that it reads at once."""
+    """(lang, places, n, before, words): the index of every shard and language, with its
+    length, the number of words in it and its distinct words. before is compressed, since a
+    task holds all indexes that it reads at once."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
@@ -78,8 +82,9 @@ def indexed_shards(documents: DataFrame) -> DataFrame:
                 before = transformed(np.concatenate(parts)).astype("<i4")
                 packed = pa.compress(before.tobytes(), "zstd", asbytes=True)
                 words = pa.array([list(numbers)], pa.list_(pa.binary()))
-                whole = [pa.array([lang]), pa.array([len(before)]), pa.array([packed], pa.binary()), words]
-                yield pa.RecordBatch.from_arrays(whole, ["lang", "places", "before", "words"])
+                sizes = [pa.array([len(before)]), pa.array([int((before != PIECE_END).sum())])]
+                whole = [pa.array([lang]), *sizes, pa.array([packed], pa.binary()), words]
+                yield pa.RecordBatch.from_arrays(whole, ["lang", "places", "n", "before", "words"])
             shard.clear()
 
         for batch in by_size(batches):
@@ -97,7 +102,7 @@ def indexed_shards(documents: DataFrame) -> DataFrame:
         yield from flush()
 
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(index, "lang string, places long, before binary, words array<binary>")
+    return rows.mapInArrow(index, "lang string, places long, n long, before binary, words array<binary>")
 
 
 def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
@@ -116,89 +121,96 @@ def may_be_frequent(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def shard_phrases(lang: str, before: np.ndarray, words: pa.Array, length: int, frequent: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
-    """The phrases of `length` words in a shard, with their counts. frequent[i] is the bitmap
-    for phrases of i + 1 words."""
+class Phrases(NamedTuple):
+    """A shard's phrases of one length: numbers of the first word and of the rest among the
+    phrases one word shorter, hashes and counts."""
+
+    first: np.ndarray
+    rest: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+
+def shard_phrases(before: np.ndarray, codes: np.ndarray, frequent: list[np.ndarray]) -> Iterator[Phrases]:
+    """The phrases of 1, 2, ... words, up to one more than there are bitmaps. codes are those
+    of the words by number."""
     order = np.argsort(before, kind="stable")  # each place of the index, one word further on
     first = before[order]
-    codes = word_codes(lang, words.to_pylist())
-    texts = words
-    possible = np.ones(len(codes), bool) if length == 1 else may_be_frequent(frequent[0], codes)
-    possible[PIECE_END] = False
-    runs = np.where(possible[first], first, -1)  # the number of the phrase that starts at each place
-    phrase_codes = codes
-    for size in range(2, length + 1):
+    words = np.arange(len(codes))
+    counts = np.bincount(first, minlength=len(codes))
+    counts[PIECE_END] = 0
+    yield Phrases(words, words, codes, counts)
+    runs, found = np.where(first == PIECE_END, -1, first), codes  # the number of the phrase that starts at each place
+    for bitmap in frequent:
+        possible = np.append(may_be_frequent(bitmap, found), False)  # the last one is for -1
+        runs = np.where(possible[runs], runs, -1)
         ends = runs[order]
         places = np.flatnonzero((ends >= 0) & (runs >= 0))
         starting, ending = first[places], ends[places]
-        new = (np.diff(starting, prepend=-1) != 0) | (np.diff(ending, prepend=-1) != 0)
-        phrase_codes = joined_codes(codes[starting[new]], phrase_codes[ending[new]])
-        texts = pc.binary_join_element_wise(words.take(pa.array(starting[new])), texts.take(pa.array(ending[new])), b" ")
-        numbers = np.cumsum(new) - 1
-        if size < length:
-            numbers = np.where(may_be_frequent(frequent[size - 1], phrase_codes)[numbers], numbers, -1)
+        new = np.flatnonzero((np.diff(starting, prepend=-1) != 0) | (np.diff(ending, prepend=-1) != 0))
+        counts = np.diff(new, append=len(places))
+        found = joined_codes(codes[starting[new]], found[ending[new]])
+        yield Phrases(starting[new], ending[new], found, counts)
         runs = np.full(len(before), -1)
-        runs[places] = numbers
-    counts = np.bincount(runs[runs >= 0], minlength=len(texts))
-    found = np.flatnonzero(counts)
-    return texts.take(pa.array(found)), counts[found]
+        runs[places] = np.repeat(np.arange(len(new)), counts)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+    """Language, index, words and their codes of every shard."""
+    for batch in batches:
+        for lang, places, packed, words in zip(*(batch.column(name) for name in ("lang", "places", "before", "words"))):
+            before = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * places.as_py(), "zstd"), "<i4")
+            yield lang.as_py(), before, words.values, word_codes(lang.as_py(), words.values.to_pylist())
 
 
-def phrase_counts(index: DataFrame, length: int, frequent: list[Broadcast]) -> DataFrame:
-    """(lang, phrase, n): occurrences of the phrases of `length` words that may be frequent."""
+def frequency_bitmap(spark: SparkSession, index: DataFrame, shorter: list[Broadcast]) -> Broadcast:
+    """Marks the hashes of which phrases, one word longer than the last bitmap's, have at
+    least MIN_COUNT together. Of each hash, 32 bits are counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = [bitmap.value for bitmap in frequent]
-        for batch in batches:
-            for lang, places, packed, words in zip(*(batch.column(i) for i in range(4))):
-                before = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * places.as_py(), "zstd"), "<i4")
-                phrases, counts = shard_phrases(lang.as_py(), before, words.values, length, bitmaps)
-                langs = pa.DictionaryArray.from_arrays(pa.array(np.zeros(len(phrases), np.int32)), pa.array([lang.as_py()])).cast(pa.string())
-                whole = pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
-                yield from (whole.slice(start, 50_000) for start in range(0, len(phrases), 50_000))
-
-    found = index.mapInArrow(count, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def frequency_bitmap(spark: SparkSession, phrases: DataFrame) -> Broadcast:
-    """The bitmap with the bits of all phrases set, made in tasks."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = []
-            for lang, phrase in zip(batch.column("lang").to_pylist(), utf8(batch, "phrase")):
-                *starts, code = word_codes(lang, phrase.split(b" "))[:, None]
-                for first in reversed(starts):
-                    code = joined_codes(first, code)
-                codes.append(int(code[0]) % FILTER_BITS)
-            at = np.array(codes, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array((1 << (at & 7)).astype(np.int32))], ["at", "bit"])
-
-    set_bytes = phrases.select("lang", "phrase").mapInArrow(places, "at long, bit int").groupBy("at").agg(F.bit_or("bit").alias("bits"))
-    found, bits = set_bytes.toArrow(), np.zeros(FILTER_BITS // 8, np.uint8)
+        bitmaps = [bitmap.value for bitmap in shorter]
+        for _, before, _, codes in _shards(batches):
+            *_, longest = shard_phrases(before, codes, bitmaps)
+            some = longest.counts > 0
+            columns = [pa.array(longest.codes[some].astype(np.uint32).view(np.int32)), pa.array(longest.counts[some])]
+            whole = pa.RecordBatch.from_arrays(columns, ["code", "n"])
+            yield from (whole.slice(start, BATCH_ROWS) for start in range(0, len(whole), BATCH_ROWS))
+
+    counted = index.mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    place = F.pmod(F.col("code").cast("long"), F.lit(FILTER_BITS))
+    in_bytes = counted.groupBy(F.shiftright(place, 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(pmod(code, 8) as int))")).alias("bits"))
+    found, bits = in_bytes.toArrow(), np.zeros(-(-FILTER_BITS // 8), np.uint8)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy()
     return spark.sparkContext.broadcast(bits)
 
 
 def frequent_phrases(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases of up to MAX_WORDS words that occur MIN_COUNT
-    times, and (lang, words) with the number of all words."""
+    times, and (lang, n) with the number of all words."""
     index = temporary_table(spark, indexed_shards(documents), "phrase-index")
-    tables, bitmaps, totals = [], [], None
-    for size in range(1, MAX_WORDS + 1):
-        counts = phrase_counts(index, size, bitmaps)
-        if size == 1:
-            counts = temporary_table(spark, counts, "word-counts")
-            totals = counts.groupBy("lang").agg(F.sum("n").alias("words"))
-        frequent = counts.where(F.col("n") >= MIN_COUNT).select("lang", "phrase", F.lit(size).alias("size"), "n")
-        tables.append(temporary_table(spark, frequent, f"phrases-of-{size}"))
-        if size < MAX_WORDS:
-            bitmaps.append(frequency_bitmap(spark, tables[-1]))
-    found = tables[0]
-    for table in tables[1:]:
-        found = found.unionByName(table)
-    return found, totals
+    frequent: list[Broadcast] = []
+    while len(frequent) < MAX_WORDS - 1:
+        frequent.append(frequency_bitmap(spark, index, frequent))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = [bitmap.value for bitmap in frequent]
+        for lang, before, words, codes in _shards(batches):
+            texts = words
+            for size, found in enumerate(shard_phrases(before, codes, bitmaps), 1):
+                if size > 1:
+                    texts = pc.binary_join_element_wise(words.take(pa.array(found.first)), texts.take(pa.array(found.rest)), b" ")
+                possible = found.counts > 0
+                if size < MAX_WORDS:
+                    possible &= may_be_frequent(bitmaps[size - 1], found.codes)
+                chosen = np.flatnonzero(possible)
+                for some in np.split(chosen, range(BATCH_ROWS, len(chosen), BATCH_ROWS)):
+                    sizes = pa.array(np.full(len(some), size, np.int32))
+                    columns = [pa.array([lang] * len(some), pa.string()), texts.take(pa.array(some)).cast(pa.string()), sizes, pa.array(found.counts[some])]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+
+    counts = index.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    found = temporary_table(spark, counts.where(F.col("n") >= MIN_COUNT), "frequent-phrases")
+    return found, index.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _words_of(phrase: str, count: Column) -> Column:
@@ -232,9 +244,7 @@ def collocations(spark: SparkSession, documents: DataFrame) -> DataFrame:
     })
     lefts = frequent.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l"))
     rights = frequent.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
-    counted = parts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).join(
-        broadcast_if_bounded(totals.withColumnRenamed("words", "n")), "lang"
-    )
+    counted = parts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).join(broadcast_if_bounded(totals), "lang")
     lowest = F.min(F.struct(exact_score("a", "l", "r", "n").alias("score"), "cut", "l", "r", "n")).alias("lowest")
     scored = counted.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "lowest.l", "lowest.r", "lowest.n", "lowest.score")
     stored = temporary_table(spark, scored, "scored-phrases")
