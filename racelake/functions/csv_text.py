@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from .parsing import col
 
-# Stands for a comma between fields while a line is split: a code point that Unicode
-# keeps for internal use, so no text file holds it.
-_FIELD_END = "\uffff"
+# Marks a comma between fields while a line is split. Where the text itself has the mark's
+# first character, it is followed by another letter until the line is split.
+_MARK = "\uffff"
+_FIELD_END, _MARK_IN_TEXT = _MARK + "e", _MARK + "t"
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -36,10 +37,13 @@ def split_fields(line: str | Column) -> Column:
     Between quotes, every other part of the line is outside them; commas are marked
     there only. The time taken grows with the line's length, whatever it holds.
     """
+    text = F.replace(col(line), F.lit(_MARK), F.lit(_MARK_IN_TEXT))
     parts = F.transform(
-        F.split(col(line), '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _FIELD_END)).otherwise(part)
+        F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part)
     )
-    return F.split(F.array_join(parts, '"'), _FIELD_END, -1)
+    fields = F.split(F.array_join(parts, '"'), _FIELD_END, -1)
+    restored = F.transform(fields, lambda field: F.replace(field, F.lit(_MARK_IN_TEXT), F.lit(_MARK)))
+    return F.when(col(line).contains(_MARK), restored).otherwise(fields)
 
 
 def unquote(field: Column) -> Column:

@@ -39,10 +39,19 @@ def date_text(d: str | Column) -> Column:
 
 def plain_number(x: str | Column) -> Column:
     """A number's text without an exponent; a double keeps at least one fractional digit,
-    as in '1980.0' and '19800101.0'. Doubles beyond 20 digits stay as Spark writes them."""
+    as in '1980.0', '19800101.0' and '0.00001'. The digits are those Spark writes; only
+    the decimal point moves, so no value is too large or too small."""
     text = col(x).cast("string")
-    plain = F.regexp_replace(col(x).try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    part = lambda group: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)\z", group)
+    sign, exponent = part(1), part(4).try_cast("int")
+    # The digit that 1.0E5 has only to end in is no digit of the number.
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.lit(1)), "0")
+    fraction = F.substr(digits, exponent + 2)
+    large = F.concat(F.substr(whole, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    moved = F.concat(sign, F.when(exponent >= 0, large).otherwise(small))
+    return F.when(text.contains("E"), moved).otherwise(text)
 
 
 def number_text_or_zero(x: str | Column) -> Column:

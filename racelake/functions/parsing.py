@@ -210,29 +210,12 @@ def gender_label(gender: str | Column) -> Column:
 
 
 def average_speed(size_value: str | Column, size_unit: str | Column, perf_value: str | Column) -> Column:
-    """Average speed in km/h to 3 places: size / hours for distance races, distance /
-    hours for timed races; NULL for any other unit."""
+    """Average speed in km/h: size / hours for distance races, distance / hours for timed
+    races; NULL for any other unit. The quotient is a double's, rounded to 3 places as it
+    prints, halves away from zero."""
     s, u, p = col(size_value), col(size_unit), col(perf_value)
-    return F.when(u == "km", exact_ratio(s, p)).when(u == "h", exact_ratio(p, s))
-
-
-# Decimal type holding every parsed measure exactly: up to 8 decimals below 10^10.
-_MEASURE_DECIMAL = "decimal(18,8)"
-
-
-def exact_ratio(numerator: Column, denominator: Column, decimals: int = SPEED_DECIMALS) -> Column:
-    """numerator / denominator rounded half away from zero, as a double.
-
-    The division runs on the decimal values the doubles print as, so a quotient that
-    is exactly a half (60.327 / 6 = 10.0545) rounds up, as it would on paper, instead
-    of down from its binary approximation. Values that the decimal type can't hold
-    exactly are divided as doubles.
-    """
-    n, d = numerator.try_cast(_MEASURE_DECIMAL), denominator.try_cast(_MEASURE_DECIMAL)
-    exact = F.round(F.try_divide(n, d), decimals).cast("double")
-    approximate = F.round(F.try_divide(numerator, denominator), decimals)
-    held = (n.cast("double") == numerator) & (d.cast("double") == denominator)
-    return F.when(held, exact).otherwise(approximate)
+    quotient = F.when(u == "km", F.try_divide(s, p)).when(u == "h", F.try_divide(p, s))
+    return F.round(quotient, SPEED_DECIMALS)
 
 
 def year_in_date_text(dates: str | Column) -> Column:

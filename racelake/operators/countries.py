@@ -7,7 +7,7 @@ code, so a code with two names resolves to two rows and doubles the rows it join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import CODE_SYSTEMS
@@ -69,6 +69,22 @@ def unmatched_code_counts(raw: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def suggested_countries(raw: DataFrame, known: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Countries for every athlete code that no list knows, from the codes the same athletes
+    have in other rows: how many of the code's athletes support each country, most first.
+    A code without any supported country has one row of its own."""
+    pairs = _raw_codes(raw).distinct()
+    unknown = pairs.join(broadcast_if_bounded(known), "code", "left_anti")
+    codes = unknown.groupBy("code").agg(F.count("athlete_id").alias("_all"))
+    countries = pairs.filter(F.col("athlete_id").isNotNull()).join(broadcast_if_bounded(lookup), "code").select("athlete_id", "country").distinct()
+    support = unknown.join(countries, "athlete_id").groupBy("code", "country").agg(F.count(F.lit(1)).alias("athletes"))
+    order = Window.partitionBy("code").orderBy(F.desc("athletes"), "country")
+    ranked = support.withColumn("preference", F.row_number().over(order))
+    athletes = F.coalesce("athletes", F.lit(0))
+    share = F.coalesce(F.try_divide(athletes, F.col("_all")), F.lit(0.0))
+    return codes.join(ranked, "code", "left").select("code", "country", athletes.alias("athletes"), share.alias("share"), "preference")
+
+
 def resolve_country(df: DataFrame, lookup: DataFrame, code_col: str, out_col: str, checked: bool = False) -> DataFrame:
     """Add out_col, the country name of df[code_col], matched exactly against the
     lookup's upper-cased codes; 'unknown' when nothing matches. A code with several

@@ -12,14 +12,17 @@ race edition and a date key one date range.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import FACT_COLUMNS
 
 
-def fct_result(silver: DataFrame) -> DataFrame:
-    """The nine-column result fact: one row per silver row, repeats kept."""
+def fct_result(silver: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The nine-column result fact: one row per silver row, repeats kept. `carried` names
+    further silver columns to keep."""
     return silver.select(
         "result_id",
         "event_id",
@@ -30,7 +33,8 @@ def fct_result(silver: DataFrame) -> DataFrame:
         F.col("athlete_avg_speed").alias("athlete_average_speed"),
         F.col("athlete_age_category").alias("age_category"),
         "athlete_club",
-    ).select(*FACT_COLUMNS)
+        *carried,
+    ).select(*FACT_COLUMNS, *carried)
 
 
 def latest_by_date_key(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:

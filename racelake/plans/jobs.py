@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import athletes as AT
 from ..operators import audits as A
 from ..operators import cleaning as C
 from ..operators import countries as CC
+from ..operators import editions as E
 from ..operators import parsed_values as V
 from ..operators import profiling as PR
 from ..operators import questions as Q
@@ -25,7 +27,7 @@ from ..sources import tables as T
 from ..streaming.layers import update_fact
 from ..streaming.sinks import refresh_table
 from .gold import Star, build_star
-from .silver import silver_results as build_silver
+from .silver import kept_results, silver_results as build_silver
 
 
 # ------------------------------------------------------------------ inputs
@@ -144,6 +146,10 @@ def unmatched_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CC.unmatched_code_counts(_raw(spark, tables_dir), _known(spark, tables_dir))
 
 
+def suggest_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CC.suggested_countries(_raw(spark, tables_dir), _known(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 def resolve_athlete_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.athlete_country_names(_raw(spark, tables_dir), _lookup(spark, tables_dir))
 
@@ -210,6 +216,51 @@ def athletes_by_gender_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.athletes_by_gender(_silver(spark, tables_dir))
 
 
+# ------------------------------------------------------ editions and athletes
+
+
+def _finishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finisher's best performance, stored since placings and records read it twice."""
+    return _stored(spark, E.finishers(kept_results(_raw(spark, tables_dir))), "finishers")
+
+
+def _kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned results without resent copies."""
+    return E.distinct_results(kept_results(_raw(spark, tables_dir), ["athlete_average_speed", "loaded_at"]))
+
+
+def edition_placings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.edition_placings(_finishers(spark, tables_dir))
+
+
+def record_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.record_progression(_finishers(spark, tables_dir))
+
+
+def performance_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.performance_by_age(_kept_once(spark, tables_dir))
+
+
+def edition_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.edition_revisions(_kept_once(spark, tables_dir))
+
+
+def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.merged_events(kept_results(_raw(spark, tables_dir)))
+
+
+def edition_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.edition_completeness(_raw(spark, tables_dir))
+
+
+def athlete_affiliations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.athlete_affiliations(_raw(spark, tables_dir))
+
+
+def athlete_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AT.athlete_retention(kept_results(_raw(spark, tables_dir)))
+
+
 # ------------------------------------------------------------ mart questions
 
 

@@ -12,6 +12,8 @@ same on a static table and on a stream of landed files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,16 @@ _USED_FEED_COLUMNS = [
 ]
 
 
-def kept_results(raw: DataFrame) -> DataFrame:
+def kept_results(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Raw rows that pass every validation rule, with their parsed measures, dates,
-    gender label and speed. Repeated rows stay repeated.
+    gender label and speed. Repeated rows stay repeated. `carried` names further columns
+    of the raw rows to keep.
 
     Cheap rules run first, and each text is parsed once per row, only in rows that
     passed the rules before.
     """
     return (
-        raw.select(*_USED_FEED_COLUMNS)
+        raw.select(*_USED_FEED_COLUMNS, *carried)
         .transform(C.keep_matching_units)
         .transform(C.keep_plausible_age)
         .filter(P.is_consistent_gender("athlete_gender", "athlete_age_category"))
@@ -87,18 +90,21 @@ def with_keys(df: DataFrame) -> DataFrame:
     return keyed.withColumn("result_id", K.result_key("athlete_id", "event_id"))
 
 
-def silver_results(raw: DataFrame, current: DataFrame, historical: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def silver_results(
+    raw: DataFrame, current: DataFrame, historical: DataFrame, lookup: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Clean, validate and enrich raw results into the silver columns.
 
     raw: feed rows (snake-case names); current, historical: the code lists. Pass a
-    prepared lookup to reuse one snapshot across runs (as the stream does).
+    prepared lookup to reuse one snapshot across runs (as the stream does). `carried`
+    names columns of the raw rows to add, such as the file they came in.
     """
     lookup = lookup if lookup is not None else country_lookup(current, historical)
     return (
-        kept_results(raw)
+        kept_results(raw, carried)
         .transform(lambda d: with_countries(d, lookup))
         .transform(C.fill_unknown)
         .transform(with_keys)
         .withColumn("athlete_gender", F.col("gender_label"))
-        .select(*SILVER_COLUMNS)
+        .select(*SILVER_COLUMNS, *carried)
     )

@@ -105,9 +105,9 @@ def consistent(gender, cat):
 
 def speed(size_value, unit, perf_value):
     if unit == "km":
-        return half_up(Fraction(Decimal(repr(size_value))) / Fraction(Decimal(repr(perf_value))), 3)
+        return half_up(Fraction(Decimal(repr(size_value / perf_value))), 3)
     if unit == "h":
-        return half_up(Fraction(Decimal(repr(perf_value))) / Fraction(Decimal(repr(size_value))), 3)
+        return half_up(Fraction(Decimal(repr(perf_value / size_value))), 3)
     return None
 
 

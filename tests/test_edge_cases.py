@@ -30,7 +30,7 @@ def one(spark, expr, **values):
         ("50km", "3d 01:00:00 h", 50.0, "km", 3.0, 16.667),
         ("100mi", "1d 02:00:00 h", 160.93, "km", 1.0, 160.93),
         ("100km", "4:59:00 h", 100.0, "km", 4.98333, 20.067),
-        ("6h", "60.327 km", 6.0, "h", 60.327, 10.055),
+        ("6h", "60.327 km", 6.0, "h", 60.327, 10.054),
     ],
 )
 def test_size_performance_speed(spark, size, perf, value, unit, hours, speed):

@@ -17,14 +17,25 @@ def test_line_of_very_many_quoted_fields_is_split(spark):
     assert [tuple(r) for r in found] == [(100_001, '"a,b"'), (3, '"y ""z"", w"')]
 
 
-@pytest.mark.parametrize("size, unit, performance, speed", [(50.0, "km", 1e-9, 5e10), (6.0, "h", 60.327, 10.055), (50.0, "km", 1e31, 0.0), (50.0, "km", 4.0, 12.5)])
-def test_speed_at_any_precision(spark, size, unit, performance, speed):
+def test_any_character_may_stand_in_a_line(spark):
+    # Made-up lines with the characters that mark field ends while a line is split.
+    lines = ['a\uffffb,"c,\uffffe",\ufffft,', "\uffff", "\uffffe,x"]
+    found = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string").select("i", split_fields("line").alias("f")).collect()
+    assert [r.f for r in sorted(found)] == [["a\uffffb", '"c,\uffffe"', "\ufffft", ""], ["\uffff"], ["\uffffe", "x"]]
+
+
+@pytest.mark.parametrize("size, unit, performance, speed", [(50.0, "km", 1e-9, 5e10), (6.0, "h", 60.327, 10.054), (50.0, "km", 1e31, 0.0), (50.0, "km", 4.0, 12.5)])
+def test_speed_of_any_size(spark, size, unit, performance, speed):
     row = spark.createDataFrame([(size, unit, performance)], "s double, u string, p double").select(average_speed("s", "u", "p")).first()
     assert row[0] == pytest.approx(speed)
 
 
 def test_numbers_are_written_without_exponents(spark):
-    numbers = {1980.0: "1980.0", 19800101.0: "19800101.0", 12345678.25: "12345678.25", 0.0001: "0.0001", None: None}
+    numbers = {
+        1980.0: "1980.0", 19800101.0: "19800101.0", 12345678.25: "12345678.25", 0.0001: "0.0001", None: None, 0.0: "0.0",
+        1e7: "10000000.0", 1.5e7: "15000000.0", 1e21: "1000000000000000000000.0", -1.5e22: "-15000000000000000000000.0",
+        1e-20: "0.00000000000000000001", -1.5e-5: "-0.000015", 123456789.5: "123456789.5", 1.0000005e7: "10000005.0",
+    }
     rows = spark.createDataFrame([(n,) for n in numbers], "n double").select("n", plain_number("n").alias("t")).collect()
     assert {r.n: r.t for r in rows} == numbers
 
