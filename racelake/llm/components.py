@@ -14,15 +14,15 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node's larger neighbours are tied
     to its smallest neighbour, then its smaller neighbours are. Every step is a minimum
-    per node, combined before the shuffle, and a join that adaptive execution can split
-    at a node with very many links; the number of rounds grows with the logarithm of the
+    per node, combined before the shuffle and stored, and a join of two stored tables, which
+    adaptive execution can split at a node with very many links; the number of rounds grows with the logarithm of the
     longest chain.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
     tree = temporary_table(spark, pairs, "links")
     state = _fingerprint(tree)
     while state[0]:
-        tree = temporary_table(spark, _tie_smaller(_tie_larger(tree)), "links")
+        tree = temporary_table(spark, _tie_smaller(spark, _tie_larger(spark, tree)), "links")
         before, state = state, _fingerprint(tree)
         if state == before:
             break
@@ -35,13 +35,13 @@ def _fingerprint(tree: DataFrame) -> tuple:
     return tuple(tree.agg(F.count("*"), F.sum(mixed)).first())
 
 
-def _tie_larger(tree: DataFrame) -> DataFrame:
+def _tie_larger(spark: SparkSession, tree: DataFrame) -> DataFrame:
     both = tree.unionByName(tree.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    smallest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest"))
+    smallest = temporary_table(spark, both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("smallest")), "smallest-neighbours")
     return both.join(smallest, "node").where("to > node").select(F.col("to").alias("node"), F.col("smallest").alias("to"))
 
 
-def _tie_smaller(tree: DataFrame) -> DataFrame:
-    smallest = tree.groupBy("node").agg(F.min("to").alias("smallest"))
+def _tie_smaller(spark: SparkSession, tree: DataFrame) -> DataFrame:
+    smallest = temporary_table(spark, tree.groupBy("node").agg(F.min("to").alias("smallest")), "smallest-neighbours")
     moved = tree.join(smallest, "node").where("to <> smallest").select(F.col("to").alias("node"), F.col("smallest").alias("to"))
     return moved.unionByName(smallest.select("node", F.col("smallest").alias("to"))).distinct()
