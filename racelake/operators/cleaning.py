@@ -8,6 +8,7 @@ batch or streaming frames alike.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ AGE_RANGE = (10, 95)  # plausible age at the race, inclusive
 MAX_SPEED_KMH = 20  # fastest plausible average speed, inclusive
 
 
+class Limits(NamedTuple):
+    """The thresholds together, to clean by other ones than the present."""
+
+    above_km: float = ULTRA_MIN_KM
+    youngest: int = AGE_RANGE[0]
+    oldest: int = AGE_RANGE[1]
+    top_speed: float = MAX_SPEED_KMH
+
+
+PRESENT_LIMITS = Limits()
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename every column to its snake-case form."""
     return df.toDF(*[snake_case(c) for c in df.columns])
@@ -47,15 +60,17 @@ def keep_matching_units(df: DataFrame) -> DataFrame:
     return df.filter(matching_units())
 
 
-def ultra_distance(value: str | Column = "distance_length_value", unit: str | Column = "distance_length_type") -> Column:
+def ultra_distance(
+    value: str | Column = "distance_length_value", unit: str | Column = "distance_length_type", limits: Limits = PRESENT_LIMITS
+) -> Column:
     u, v = P.col(unit), P.col(value)
-    return ((u == "km") & (v > ULTRA_MIN_KM)) | (u == "h")
+    return ((u == "km") & (v > limits.above_km)) | (u == "h")
 
 
-def keep_ultra_distance(df: DataFrame) -> DataFrame:
+def keep_ultra_distance(df: DataFrame, limits: Limits = PRESENT_LIMITS) -> DataFrame:
     """Keep races longer than a marathon and every timed race. Rows must carry the
     parsed size; a size that did not parse is dropped."""
-    return df.filter(ultra_distance())
+    return df.filter(ultra_distance(limits=limits))
 
 
 def with_values_once(df: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -84,13 +99,15 @@ def with_performance(df: DataFrame, perf: str = "athlete_performance") -> DataFr
     )
 
 
-def plausible_age(year: str | Column = "year_of_event", birth_year: str | Column = "athlete_year_of_birth") -> Column:
-    return P.age_at_race(year, birth_year).between(*AGE_RANGE)
+def plausible_age(
+    year: str | Column = "year_of_event", birth_year: str | Column = "athlete_year_of_birth", limits: Limits = PRESENT_LIMITS
+) -> Column:
+    return P.age_at_race(year, birth_year).between(limits.youngest, limits.oldest)
 
 
-def keep_plausible_age(df: DataFrame) -> DataFrame:
+def keep_plausible_age(df: DataFrame, limits: Limits = PRESENT_LIMITS) -> DataFrame:
     """Keep rows whose age at the race is 10 to 95; NULL years drop the row."""
-    return df.filter(plausible_age())
+    return df.filter(plausible_age(limits=limits))
 
 
 def keep_consistent_gender(df: DataFrame) -> DataFrame:
@@ -116,13 +133,13 @@ def with_average_speed(df: DataFrame) -> DataFrame:
     )
 
 
-def plausible_speed(speed: str | Column = "athlete_avg_speed") -> Column:
-    return P.col(speed) <= MAX_SPEED_KMH
+def plausible_speed(speed: str | Column = "athlete_avg_speed", limits: Limits = PRESENT_LIMITS) -> Column:
+    return P.col(speed) <= limits.top_speed
 
 
-def keep_plausible_speed(df: DataFrame) -> DataFrame:
+def keep_plausible_speed(df: DataFrame, limits: Limits = PRESENT_LIMITS) -> DataFrame:
     """Keep rows with an average speed of at most 20 km/h (no lower bound)."""
-    return df.filter(plausible_speed())
+    return df.filter(plausible_speed(limits=limits))
 
 
 def fill_unknown(df: DataFrame) -> DataFrame:

@@ -133,3 +133,23 @@ def athlete_career(fact: DataFrame, events: DataFrame, dates: DataFrame) -> Data
         F.coalesce(F.sum(km), F.lit(0)).cast("double").alias("distance_km"),
         F.max("_best").alias("best_speed"),
     )
+
+
+def mart_changes(present: DataFrame, planned: DataFrame) -> DataFrame:
+    """What differs between two versions of the distance mart: rows whose means changed, and
+    rows that only one of them has. NULL keys match NULL."""
+    keys = ["event_name", "event_distance_km", "event_country", "number_of_finishers", "start_date", "end_date"]
+    means = F.struct("average_time_h", "average_speed")
+    both = present.select(*keys, means.alias("_old"), F.lit(None).cast("struct<average_time_h:double,average_speed:double>").alias("_new")).unionByName(
+        planned.select(*keys, F.lit(None).cast("struct<average_time_h:double,average_speed:double>").alias("_old"), means.alias("_new"))
+    )
+    matched = both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    change = F.when(F.col("_new").isNull(), "removed").when(F.col("_old").isNull(), "added").otherwise("changed")
+    return matched.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        *keys,
+        change.alias("change"),
+        F.col("_old.average_time_h").alias("old_average_time_h"),
+        F.col("_new.average_time_h").alias("new_average_time_h"),
+        F.col("_old.average_speed").alias("old_average_speed"),
+        F.col("_new.average_speed").alias("new_average_speed"),
+    )

@@ -15,6 +15,7 @@ from ..operators import audits as A
 from ..operators import cleaning as C
 from ..operators import countries as CC
 from ..operators import editions as E
+from ..operators import marts as MT
 from ..operators import parsed_values as V
 from ..operators import profiling as PR
 from ..operators import questions as Q
@@ -216,6 +217,18 @@ def athletes_by_gender_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.athletes_by_gender(_silver(spark, tables_dir))
 
 
+# Ages that the outlier audit takes for plausible; distance and speed stay as they are.
+NARROWER_AGES = C.Limits(youngest=18, oldest=80)
+
+
+def preview_rule_change(spark: SparkSession, tables_dir: str, limits: C.Limits = NARROWER_AGES) -> DataFrame:
+    """Rows of the distance mart that other cleaning limits would change, remove or add.
+    Both versions are built apart from the stored layers, which stay as they are."""
+    inputs = _raw(spark, tables_dir), T.current_codes(spark, tables_dir), T.historical_codes(spark, tables_dir)
+    planned = build_star(_stored(spark, build_silver(*inputs, limits=limits), "planned-silver"))
+    return MT.mart_changes(_star(spark, tables_dir).mart_distance(), planned.mart_distance())
+
+
 # ------------------------------------------------------ editions and athletes
 
 

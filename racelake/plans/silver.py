@@ -42,7 +42,7 @@ _USED_FEED_COLUMNS = [
 ]
 
 
-def kept_results(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def kept_results(raw: DataFrame, carried: Sequence[str] = (), limits: C.Limits = C.PRESENT_LIMITS) -> DataFrame:
     """Raw rows that pass every validation rule, with their parsed measures, dates,
     gender label and speed. Repeated rows stay repeated. `carried` names further columns
     of the raw rows to keep.
@@ -53,10 +53,10 @@ def kept_results(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return (
         raw.select(*_USED_FEED_COLUMNS, *carried)
         .transform(C.keep_matching_units)
-        .transform(C.keep_plausible_age)
+        .transform(C.keep_plausible_age, limits)
         .filter(P.is_consistent_gender("athlete_gender", "athlete_age_category"))
         .transform(lambda d: C.with_parsed_text(d, "event_distance_length", SIZE_PARSERS))
-        .transform(C.keep_ultra_distance)
+        .transform(C.keep_ultra_distance, limits)
         .transform(lambda d: C.with_parsed_text(d, "event_dates", DATE_PARSERS))
         .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .transform(C.with_performance)
@@ -64,7 +64,7 @@ def kept_results(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         .withColumn("gender_label", P.gender_label("athlete_gender"))
         .transform(C.keep_positive_measures)
         .transform(C.with_average_speed)
-        .transform(C.keep_plausible_speed)
+        .transform(C.keep_plausible_speed, limits)
     )
 
 
@@ -91,7 +91,12 @@ def with_keys(df: DataFrame) -> DataFrame:
 
 
 def silver_results(
-    raw: DataFrame, current: DataFrame, historical: DataFrame, lookup: DataFrame | None = None, carried: Sequence[str] = ()
+    raw: DataFrame,
+    current: DataFrame,
+    historical: DataFrame,
+    lookup: DataFrame | None = None,
+    carried: Sequence[str] = (),
+    limits: C.Limits = C.PRESENT_LIMITS,
 ) -> DataFrame:
     """Clean, validate and enrich raw results into the silver columns.
 
@@ -101,7 +106,7 @@ def silver_results(
     """
     lookup = lookup if lookup is not None else country_lookup(current, historical)
     return (
-        kept_results(raw, carried)
+        kept_results(raw, carried, limits)
         .transform(lambda d: with_countries(d, lookup))
         .transform(C.fill_unknown)
         .transform(with_keys)
