@@ -16,9 +16,11 @@ from ..operators import cleaning as C
 from ..operators import countries as CC
 from ..operators import editions as E
 from ..operators import marts as MT
+from ..operators import overlaps as O
 from ..operators import parsed_values as V
 from ..operators import profiling as PR
 from ..operators import questions as Q
+from ..operators import ratings as RT
 from ..operators import resolution as R
 from ..operators import star as ST
 from ..session import new_work_folder, temporary_table
@@ -274,6 +276,22 @@ def athlete_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AT.athlete_retention(kept_results(_raw(spark, tables_dir)))
 
 
+def athlete_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RT.athlete_ratings(_finishers(spark, tables_dir))
+
+
+def predict_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RT.predicted_performances(_finishers(spark, tables_dir))
+
+
+def related_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.related_races(_raw(spark, tables_dir))
+
+
+def club_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.club_spellings(_raw(spark, tables_dir))
+
+
 # ------------------------------------------------------------ mart questions
 
 

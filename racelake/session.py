@@ -6,7 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,11 +68,31 @@ def temporary_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFram
     Cuts the lineage (a lost executor costs a re-read, not a recomputation) and lets
     several readers share one computation. The folder goes when the application ends.
     """
+    return _stored(spark, rows, name)[0]
+
+
+def step_tables(spark: SparkSession, name: str, kept: int = 2) -> Callable[[DataFrame], DataFrame]:
+    """Like temporary_table, for the steps of one iterative job: as soon as a step is
+    stored, the table of `kept` steps before is removed."""
+    folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        table, folder = _stored(spark, rows, name)
+        folders.append(folder)
+        if len(folders) > kept:
+            folder = folders.pop(0)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return table
+
+    return store
+
+
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> tuple[DataFrame, Any]:
     folder = new_work_folder(spark, name)
     rows.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), path
 
 
 _applications_with_package: set[str] = set()

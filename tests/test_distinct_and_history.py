@@ -13,6 +13,7 @@ import pytest
 from racelake.operators.star import fct_result
 from racelake.plans.silver import silver_results
 from racelake.schemas import BRONZE_SCHEMA, CURRENT_CODES_SCHEMA, FACT_COLUMNS, FEED_COLUMNS, HISTORICAL_CODES_SCHEMA, SILVER_COLUMNS
+from racelake.streaming.current import read_current_results, update_current_results
 from racelake.streaming.distinct import read_distinct_results, update_distinct_results
 from racelake.streaming.history import load_history
 from racelake.streaming.ingest import results_stream
@@ -108,3 +109,39 @@ def test_history_in_batches_of_any_size(spark, codes, tmp_path, bound):
         batches = sources_per_batch(root / "_checkpoints" / name, tables)
         assert batches and max(map(len, batches.values())) <= bound
     assert load()[0] == report
+
+
+def current(rows):
+    """The latest version of each made-up result, with its first landing."""
+    results = {}
+    for r in rows:
+        if r[12] is not None:
+            version = (r[14], r[13], *[(v is not None, v) for i, v in enumerate(r[:12]) if i not in (1, 2, 3)])
+            latest, row, first = results.get((*r[1:4], r[12]), (version, r, r[14]))
+            results[*r[1:4], r[12]] = (*max((latest, row), (version, r), key=lambda x: x[0]), min(first, r[14]))
+    return Counter((*row, first) for _, row, first in results.values())
+
+
+def test_current_results_in_any_order(spark, tmp_path, monkeypatch):
+    landing, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "table"), tmp_path / "checkpoint"
+    pick, rows = random.Random(2), []
+    for day in (5, 3, 9, 3, 1, 7):
+        new = [
+            (2020, pick.choice(["06.06.2020", "07.07.2021", "soon", None]), pick.choice(["Lake Trail (ABC)", None]), "50km", pick.choice([40, None]),
+             "5:00:00 h", pick.choice(["Hill Runners", "hill runners", None]), "ABC", 1980.0, "M", "M40", "10.0", pick.choice([1, 2, None]))
+            for _ in range(8)
+        ]
+        name = f"{len(rows)}.csv"
+        land(spark, landing, name, day, new, parts=2)
+        rows += [(*r, name, DAY + dt.timedelta(days=day)) for r in new]
+        if day == 9:  # stops once the new versions are stored and not yet in place
+            with monkeypatch.context() as patch:
+                patch.setattr(type(spark.range(1)), "hint", None)
+                with pytest.raises(Exception):
+                    update_current_results(results_stream(spark, landing, "parquet"), table, str(checkpoint))
+            assert list(checkpoint.glob("merged/*/_SUCCESS"))
+        if day == 1:
+            forget_last_commit(checkpoint)
+        for _ in range(2):
+            update_current_results(results_stream(spark, landing, "parquet"), table, str(checkpoint))
+            assert Counter(map(tuple, read_current_results(spark, table).collect())) == current(rows)
