@@ -40,6 +40,7 @@ SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 27  # bits of each bitmap of frequent phrases: 16 MB
 RANKING_BUCKETS = 256
 BATCH_ROWS = 50_000
+MERGED_BYTES = 64 << 20  # phrases that a task holds to add up the counts of its shards
 
 # Lower-cases A-Z, and makes every mark that ends a piece a full stop.
 _CAPITALS, _PIECE_ENDS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b",;:!?\n\x0b\x0c\r"
@@ -184,6 +185,25 @@ def frequency_bitmap(spark: SparkSession, index: DataFrame, shorter: list[Broadc
     return spark.sparkContext.broadcast(bits)
 
 
+def merged_counts(shards: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, size, n) of consecutive shards with the counts of equal phrases added,
+    as long as these fit MERGED_BYTES. What doesn't is passed on and starts anew."""
+
+    def added(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
+        return groups.aggregate([("size", "max"), ("n", "sum")]).select(["lang", "phrase", "size_max", "n_sum"]).rename_columns(["lang", "phrase", "size", "n"])
+
+    held: list[pa.Table] = []
+    for shard in shards:
+        held.append(shard)
+        if sum(table.nbytes for table in held) > MERGED_BYTES:
+            held = [added(held)]
+            if held[0].nbytes > MERGED_BYTES // 2:
+                yield from held.pop().to_batches(BATCH_ROWS)
+    if held:
+        yield from added(held).to_batches(BATCH_ROWS)
+
+
 def frequent_phrases(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases of up to MAX_WORDS words that occur MIN_COUNT
     times, and (lang, n) with the number of all words."""
@@ -192,7 +212,7 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame) -> tuple[DataFra
     while len(frequent) < MAX_WORDS - 1:
         frequent.append(frequency_bitmap(spark, index, frequent))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         bitmaps = [bitmap.value for bitmap in frequent]
         for lang, before, words, codes in _shards(batches):
             texts = words
@@ -202,11 +222,13 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame) -> tuple[DataFra
                 possible = found.counts > 0
                 if size < MAX_WORDS:
                     possible &= may_be_frequent(bitmaps[size - 1], found.codes)
-                chosen = np.flatnonzero(possible)
-                for some in np.split(chosen, range(BATCH_ROWS, len(chosen), BATCH_ROWS)):
-                    sizes = pa.array(np.full(len(some), size, np.int32))
-                    columns = [pa.array([lang] * len(some), pa.string()), texts.take(pa.array(some)).cast(pa.string()), sizes, pa.array(found.counts[some])]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+                some = np.flatnonzero(possible)
+                columns = [pa.array([lang] * len(some), pa.string()), texts.take(pa.array(some)).cast(pa.string())]
+                sizes = pa.array(np.full(len(some), size, np.int32))
+                yield pa.table([*columns, sizes, pa.array(found.counts[some])], ["lang", "phrase", "size", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged_counts(found_in(batches))
 
     counts = index.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     found = temporary_table(spark, counts.where(F.col("n") >= MIN_COUNT), "frequent-phrases")

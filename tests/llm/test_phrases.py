@@ -62,7 +62,7 @@ def test_equals_counting_every_phrase(spark, monkeypatch):
     assert phrases.collocations(spark, rows.limit(0)).count() == 0
 
 
-def test_shards_and_a_full_bitmap_change_nothing(spark, monkeypatch):
+def test_shards_bitmaps_and_merging_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(phrases, "MIN_COUNT", 3)
     pick = random.Random(5)
     documents = [("en", " ".join(pick.choices("abcdefg", k=40))) for _ in range(60)]
@@ -72,6 +72,8 @@ def test_shards_and_a_full_bitmap_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SHARD_WORDS", 100)
     monkeypatch.setattr(phrases, "FILTER_BITS", 8)
     assert sorted(map(tuple, phrases.collocations(spark, rows).collect())) == whole
+    monkeypatch.setattr(phrases, "MERGED_BYTES", 2000)
+    assert sorted(map(tuple, phrases.collocations(spark, rows).collect())) == whole
 
 
 def test_scores_beyond_64_bits_are_exact(spark):
