@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from racelake.llm import leaks
 from racelake.llm.leaks import find_leaks, tiled_words
 
 
@@ -35,6 +36,32 @@ def test_tiling_matches_the_plain_version():
             assert tiled_words(np.array(document), np.array(item), least) == plain_tiling(document, item, least)
 
 
+def test_finds_what_comparing_all_pairs_finds(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK_CHARS", 400)  # several blocks
+    pick = random.Random(11)
+    items = [(i % 25 if i else None, [f"w{pick.randrange(12)}" for _ in range(pick.randrange(3, 40))]) for i in range(30)]
+    documents = []
+    for i in range(120):
+        words = [f"w{pick.randrange(14)}" for _ in range(pick.randrange(20))]
+        for _, item in pick.sample(items, pick.randrange(4)):
+            a, b = sorted(pick.sample(range(len(item) + 1), 2))
+            words += item[b:] + ["between"] * pick.randrange(2) + item[a:b] + item[:a]
+        documents.append((i if i % 17 else None, words))
+    documents += documents[:9]
+    number = lambda words: [int(w[1:]) + 1 if w[1:].isdigit() else 0 for w in words]
+    expected = []
+    for doc_id, document in documents:
+        for item_id, item in items:
+            covered = plain_tiling(number(document), number(item), 5)
+            if covered and 2 * covered >= len(item):
+                expected.append((doc_id, item_id, covered, len(item)))
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(words)) for i, words in rows], f"{key} long, text string")
+    found = find_leaks(spark, table(documents, "doc_id"), table(items, "item_id")).collect()
+    order = lambda rows: sorted(rows, key=repr)
+    assert len(expected) > 50
+    assert order((r.doc_id, r.item_id, r.covered_words, r.item_words) for r in found) == order(expected)
+
+
 def test_finds_items_that_repeat_their_own_words(spark):
     # Invented items.
     items = {1: "0 1 " * 20, 2: "la " * 60, 3: "row row row your boat " * 12}
