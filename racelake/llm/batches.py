@@ -29,9 +29,9 @@ def rows_by_size(sizes: list[int], limit: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text."""
+def by_size(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
-        for rows in rows_by_size(sizes):
+        for rows in rows_by_size(sizes, limit):
             yield batch.slice(rows.start, rows.stop - rows.start)

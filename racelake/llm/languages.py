@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import by_size, utf8
-from .tokens import WordMemory
+from .batches import SLICE_BYTES, by_size, utf8
+from .tokens import REMEMBERED_BYTES, WordMemory
 
 # Documents per language that are learned from, on average; all when there are fewer.
 SAMPLE_PER_LANGUAGE = 5_000
+# Languages that a model learns: those of most documents. Labels beyond are likely mistakes,
+# and the model and each word's scores take memory for every one.
+MAX_LANGUAGES = 100
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 # Trigrams are counted by a 16-bit hash, so a model has at most 65,536 rows a language.
@@ -45,11 +48,12 @@ def words_of(text: bytes) -> list[bytes]:
 
 def _trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word's byte trigrams, with a space at both ends, and where each
-    word's begin."""
-    text = np.frombuffer(b" " + b" ".join(words) + b"  ", np.uint8).astype(np.uint32)
+    word's begin. A word has as many as it has bytes."""
+    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint32)
     codes = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(0x9E3779B1) >> np.uint32(16)
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    return codes, np.cumsum(sizes + 1) - sizes - 1
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    across = ends[:-1] + np.arange(len(words) - 1)  # trigrams with letters of two words
+    return np.delete(codes, across), np.concatenate(([0], ends[:-1]))
 
 
 def _script(word: bytes) -> tuple[int, int]:
@@ -71,7 +75,7 @@ class LanguageModel:
         if not words:
             return []
         codes, starts = _trigrams(words)
-        scores = np.add.reduceat(self.scores[codes[:-1]], starts, axis=0)
+        scores = np.add.reduceat(self.scores[codes], starts, axis=0)
         script, letters = np.array([_script(word) for word in words]).T
         candidate = self.scripts[script]
         scores = np.where(candidate | ~candidate.any(axis=1, keepdims=True), scores - scores.max(axis=1, keepdims=True), OUT_OF_SCRIPT)
@@ -80,12 +84,14 @@ class LanguageModel:
         return [row.tobytes() for row in packed]
 
 
-def learn_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def learn_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Trigram frequencies from (doc_id, text, lang); rows without text or lang are left
     out. Of a language with more than per_language documents, a share chosen by a hash of
-    doc_id is read, whole texts."""
+    doc_id is read, whole texts. If there are more than max_languages values of lang, those
+    of most documents are learned, of equal ones the first in order."""
     known = texts.where("text is not null and lang is not null").select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    most = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages)
+    counts = {r["lang"]: r["n"] for r in most.collect()}
     languages = sorted(counts)
     scores = np.ones((TRIGRAMS, max(len(languages), 1)))
     scripts = np.zeros((len(SCRIPTS), max(len(languages), 1)))
@@ -100,7 +106,7 @@ def learn_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
                 for text, lang in zip(utf8(batch, "text"), batch.column("lang").to_pylist()):
                     words = words_of(text)
                     if words:
-                        codes = np.bincount(_trigrams(words)[0][:-1])
+                        codes = np.bincount(_trigrams(words)[0])
                         seen[: len(codes), place[lang]] += codes
                         for script, letters in map(_script, set(words)):
                             seen[TRIGRAMS + script, place[lang]] += letters
@@ -147,16 +153,18 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
     spans are (first word, words, language) in order, where words are runs of letters.
     score is the share of letters in spans of lang_pred. Null texts and texts without a
-    letter are 'und' with score 0, and so is all when no language was learned. Repeated
-    rows come back each time.
+    letter are 'und' with score 0, and so is all when no language was learned. Of languages
+    with equally many letters, the first in order counts. Repeated rows come back each time.
     """
     shared = spark.sparkContext.broadcast(model)
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, memory = shared.value, WordMemory(shared.value.word_scores)
+        model = shared.value
         width = len(model.languages) + 1
-        for batch in by_size(batches):
+        # Scores take four bytes a word and language, beside the 200 that a word counts for.
+        memory = WordMemory(model.word_scores, REMEMBERED_BYTES * 200 // (200 + 4 * width))
+        for batch in by_size(batches, limit=SLICE_BYTES * 8 // max(8, width)):
             words = [words_of(text) if model.languages else [] for text in utf8(batch, "text")]
             memory.meet(words)
             packed = b"".join(b"".join(map(memory.__getitem__, text)) for text in words)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from racelake.llm import queries
-from racelake.llm.languages import best_languages, document_languages
+from racelake.llm.languages import OUT_OF_SCRIPT, TRIGRAMS, best_languages, document_languages, identify_languages, learn_languages
 
 
 def test_path_is_the_best_of_all():
@@ -22,6 +22,39 @@ def test_path_is_the_best_of_all():
             assert np.isclose(value(found[start : start + n].tolist(), own), max(value(p, own) for p in product(range(3), repeat=int(n))))
 
 
+def test_word_scores_match_the_plain_version(spark):
+    texts = {"de": "das haus und das boot", "el": "το σπίτι", "en": "the house and the boat"}
+    model = learn_languages(spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())], "doc_id long, text string, lang string"))
+    trigrams = lambda word: [f" {word} ".encode()[i : i + 3] for i in range(len(word.encode()))]
+    seen = {lang: [t for word in text.split() for t in trigrams(word)] for lang, text in texts.items()}
+
+    def plain(word):
+        scores = {lang: sum(np.log((1 + own.count(t)) / (TRIGRAMS + len(own))) for t in trigrams(word)) for lang, own in seen.items()}
+        written = {"el"} if word[0] > "\u0370" else {"de", "en"}
+        return [scores[lang] - max(scores.values()) if lang in written else OUT_OF_SCRIPT for lang in sorted(texts)] + [len(word)]
+
+    words = ["haus", "the", "boat", "a", "σπίτι", "und", "horse"]
+    for some in (words, words[::-1], words[2:3]):  # whatever words stand beside it
+        found = [np.frombuffer(scores, np.float32) for scores in model.word_scores([word.encode() for word in some])]
+        assert np.allclose(found, [plain(word) for word in some], atol=1e-3)
+
+
+def test_mistaken_labels_do_not_widen_the_model(spark):
+    rows = [(i, "the house and the garden", "en") for i in range(5)] + [(9, "das haus und der garten", "de")] * 3
+    rows += [(100 + i, "the house", f"mistake {i}") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(table, max_languages=3)
+    assert model.languages == ["de", "en", "mistake 0"] and model.scores.shape == (TRIGRAMS, 3)
+    assert identify_languages(spark, table, learn_languages(table)).where("lang_pred is not null").count() == len(rows)
+
+
+def test_equal_and_very_long_texts(spark):
+    known = spark.createDataFrame([(1, "same words", "xx"), (2, "same words", "aa")], "doc_id long, text string, lang string")
+    odd = [(3, "same words"), (3, "same words"), (4, "same" * 500_000), (5, "same words " * 200_000)]
+    found = identify_languages(spark, spark.createDataFrame(odd, "doc_id long, text string"), learn_languages(known)).drop("spans").collect()
+    assert sorted(map(tuple, found)) == [(i, "aa", 1.0) for i, _ in odd]
+
+
 def test_held_out_accuracy(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = queries.languages_of_documents(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
