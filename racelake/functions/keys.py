@@ -7,14 +7,19 @@ key is stable across runs, partitions and clusters, and needs no shuffle or sequ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..schemas import FEED_FIELDS
 from .parsing import col
 
 KEY_SEPARATOR = "||"
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
+_DOUBLES = {name for name, kind in FEED_FIELDS if kind == T.DoubleType()}
 
 
 def hash_text(text: Column) -> Column:
@@ -32,6 +37,16 @@ def surrogate_key(*parts: str | Column) -> Column:
     return F.when(h == F.lit(_LONG_MIN), F.lit(_LONG_MAX)).otherwise(F.abs(h))
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """16 bytes of SHA-256 that tell rows apart by all values of feed columns. Rows have equal digests when grouping by the columns puts them together. Where only that
+    matters, moving and sorting digests is far cheaper than the columns."""
+    # Adding 0 makes -0.0 the same as 0.0.
+    texts = [(F.col(c) + F.lit(0.0) if c in _DOUBLES else F.col(c)).cast("string") for c in columns]
+    # Lengths keep neighbouring values apart, and a missing one from an empty one.
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256)), 1, 16)
+
+
 def date_text(d: str | Column) -> Column:
     """A date as yyyy-MM-dd."""
     return col(d).cast("string")

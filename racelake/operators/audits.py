@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
+from ..functions.keys import content_digest
 from ..schemas import FEED_COLUMNS
 from . import cleaning as C
 from .cleaning import DATE_PARSERS, SIZE_PARSERS
@@ -206,14 +207,16 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     fields equal, NULLs equal) that landed before, in an earlier file or earlier in
     the same file.
 
-    Copies of one feed row are counted per file first (a hash aggregate, combined
-    map-side), so the ranking window over each feed row sees one row per file that
-    holds it; a feed row has only a few copies, so no window partition is large.
+    Copies are told by a digest of the feed fields, so the fields themselves are never
+    moved. They are counted per file first (a hash aggregate, combined map-side), so the
+    ranking window over each feed row sees one row per file that holds it; a feed row has
+    only a few copies, so no window partition is large.
     The first copy of a feed row is the one in the earliest file by (loaded_at,
     source_file); within a file the copies are interchangeable.
     """
-    per_file = raw.groupBy(*FEED_COLUMNS, "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
-    order = Window.partitionBy(*FEED_COLUMNS).orderBy(F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last())
+    rows = raw.select(content_digest(FEED_COLUMNS).alias("_feed"), "source_file", "loaded_at")
+    per_file = rows.groupBy("_feed", "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("_feed").orderBy(F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last())
     ranked = per_file.withColumn("_first", F.row_number().over(order) == 1)
     repeats = F.when(F.col("_first"), F.col("copies") - 1).otherwise(F.col("copies"))
     return ranked.groupBy("source_file").agg(

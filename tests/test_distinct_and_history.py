@@ -9,10 +9,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from racelake.functions.keys import content_digest
 from racelake.operators.star import fct_result
+from racelake.plans import jobs
 from racelake.plans.silver import silver_results
-from racelake.schemas import BRONZE_SCHEMA, CURRENT_CODES_SCHEMA, FACT_COLUMNS, FEED_COLUMNS, HISTORICAL_CODES_SCHEMA, SILVER_COLUMNS
+from racelake.schemas import BRONZE_SCHEMA, CURRENT_CODES_SCHEMA, FACT_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, HISTORICAL_CODES_SCHEMA, SILVER_COLUMNS
 from racelake.streaming.current import read_current_results, update_current_results
 from racelake.streaming.distinct import read_distinct_results, update_distinct_results
 from racelake.streaming.history import load_history
@@ -62,6 +65,22 @@ def test_copies_add_nothing_however_late_they_land(spark, tmp_path):
     assert update() == Counter(new | {(6, "Hill Runners", "d.csv", 7)})
 
 
+def test_digests_are_equal_where_feed_rows_are(spark):
+    texts = [(None, ""), ("", None), ("", ""), (None, None), ("a", "b"), ("ab", ""), ("", "ab"), ("1:a", None), ("a ", "b"), ("A", "b")]
+    rows = [result(1)[:6] + (club, country, year, *result(1)[9:]) for club, country in texts for year in (0.0, -0.0, None, 1980.5, float("nan"))]
+    digests = spark.createDataFrame(rows * 2, FEED_SCHEMA).groupBy(*FEED_COLUMNS).agg(F.collect_set(content_digest(FEED_COLUMNS)).alias("found"))
+    found = [r.found for r in digests.collect()]
+    assert len(found) == len(texts) * 4 == len({bytes(f[0]) for f in found})
+    assert all(len(f) == 1 for f in found)
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_rows])
+def test_copies_are_found_without_moving_the_feed_texts(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("athlete_club" in line for line in moved)
+
+
 @pytest.fixture()
 def codes(spark):
     current = [("Abcland", "ABC", "ABC", "ABC"), ("Xyzland", "XYZ", "XYZ", "XYZ")]
