@@ -11,6 +11,8 @@ one edition or size in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,12 +86,13 @@ def record_progression(finishers: DataFrame) -> DataFrame:
     )
 
 
-def distinct_results(kept: DataFrame) -> DataFrame:
-    """Kept results without resent copies: one row for equal feed columns, with the first
-    loaded_at. kept must carry all feed columns and loaded_at."""
-    others = [c for c in kept.columns if c not in (*FEED_COLUMNS, "loaded_at", "source_file")]
-    # What was parsed follows from the feed columns, so any of the copies has it.
-    return kept.groupBy(*FEED_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"), *[F.first(c).alias(c) for c in others])
+def distinct_results(kept: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of kept results without resent copies: one row for equal feed
+    columns, with the first loaded_at. kept must carry all feed columns and loaded_at, and
+    the given columns must follow from the feed columns."""
+    # So they are the same in all copies, and grouping by them too splits none.
+    once = kept.groupBy(K.content_digest(FEED_COLUMNS).alias("_feed"), *columns).agg(F.min("loaded_at").alias("loaded_at"))
+    return once.select(*columns, "loaded_at")
 
 
 def performance_by_age(results: DataFrame) -> DataFrame:

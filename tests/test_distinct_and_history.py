@@ -74,7 +74,7 @@ def test_digests_are_equal_where_feed_rows_are(spark):
     assert all(len(f) == 1 for f in found)
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_rows])
+@pytest.mark.parametrize("job", [jobs.repeated_rows, jobs.performance_by_age])
 def test_copies_are_found_without_moving_the_feed_texts(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
