@@ -63,6 +63,7 @@ def test_copies_add_nothing_however_late_they_land(spark, tmp_path):
     forget_last_commit(checkpoint)
     land(spark, landing, "d.csv", 6, [result(5), result(6)])
     assert update() == Counter(new | {(6, "Hill Runners", "d.csv", 7)})
+    assert not (checkpoint / "state").exists()  # the history is no load on memory
 
 
 def test_digests_are_equal_where_feed_rows_are(spark):
