@@ -24,6 +24,8 @@ from .countries import UNKNOWN
 SIZE = ["distance_length_value", "distance_length_type"]
 EDITION = ["event_name", "start_date", *SIZE]
 AGE_GROUP_YEARS = 5
+# What performance_by_age reads.
+AGE_COLUMNS = [*SIZE, "performance_value", "performance_type", "gender_label", "year_of_event", "athlete_year_of_birth"]
 # Error of an approximate median's position, as a share of the group, is one in this many.
 MEDIAN_ACCURACY = 10_000
 
@@ -86,13 +88,19 @@ def record_progression(finishers: DataFrame) -> DataFrame:
     )
 
 
-def distinct_results(kept: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of kept results without resent copies: one row for equal feed
-    columns, with the first loaded_at. kept must carry all feed columns and loaded_at, and
-    the given columns must follow from the feed columns."""
-    # So they are the same in all copies, and grouping by them too splits none.
-    once = kept.groupBy(K.content_digest(FEED_COLUMNS).alias("_feed"), *columns).agg(F.min("loaded_at").alias("loaded_at"))
-    return once.select(*columns, "loaded_at")
+def distinct_results(kept: DataFrame) -> DataFrame:
+    """Kept results without resent copies: one row for equal feed columns, with the first
+    loaded_at. kept must carry all feed columns and loaded_at."""
+    others = [c for c in kept.columns if c not in (*FEED_COLUMNS, "loaded_at", "source_file")]
+    # What was parsed follows from the feed columns, so any of the copies has it.
+    return kept.groupBy(*FEED_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"), *[F.first(c).alias(c) for c in others])
+
+
+def distinct_measures(kept: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like distinct_results, with only the given columns, which must follow from the feed
+    columns. Neither sorts nor moves the feed columns."""
+    # The given columns are the same in all copies, so grouping by them too splits none.
+    return kept.groupBy(K.content_digest(FEED_COLUMNS).alias("_feed"), *columns).agg(F.count(F.lit(1)).alias("_copies")).select(*columns)
 
 
 def performance_by_age(results: DataFrame) -> DataFrame:
