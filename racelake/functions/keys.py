@@ -19,6 +19,7 @@ from .parsing import col
 KEY_SEPARATOR = "||"
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
+_ZEROS = 400
 _DOUBLES = {name for name, kind in FEED_FIELDS if kind == T.DoubleType()}
 
 
@@ -55,18 +56,20 @@ def date_text(d: str | Column) -> Column:
 def plain_number(x: str | Column) -> Column:
     """A number's text without an exponent; a double keeps at least one fractional digit,
     as in '1980.0', '19800101.0' and '0.00001'. The digits are those Spark writes; only
-    the decimal point moves, so no value is too large or too small."""
+    the decimal point moves, so no value is too large or too small.
+
+    Each part is named once, which keeps the generated code short: the JVM never compiles
+    a method of more than 8,000 bytes, and then the whole step of a query runs uncompiled.
+    """
     text = col(x).cast("string")
-    part = lambda group: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)\z", group)
-    sign, exponent = part(1), part(4).try_cast("int")
-    # The digit that 1.0E5 has only to end in is no digit of the number.
-    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
-    whole = F.rpad(digits, F.greatest(exponent + 1, F.lit(1)), "0")
-    fraction = F.substr(digits, exponent + 2)
-    large = F.concat(F.substr(whole, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    moved = F.concat(sign, F.when(exponent >= 0, large).otherwise(small))
-    return F.when(text.contains("E"), moved).otherwise(text)
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    # More zeros on either side than a double's point can move.
+    padded = F.concat(F.lit("0" * _ZEROS), digits, F.lit("0" * _ZEROS))
+    pointed = F.overlay(padded, F.lit("."), exponent + (_ZEROS + 2), F.lit(0))
+    moved = F.regexp_extract(pointed, r"^0*([0-9]+\.[0-9]+?)0*\z", 1)
+    return F.when(text.contains("E"), F.concat(sign, moved)).otherwise(text)
 
 
 def number_text_or_zero(x: str | Column) -> Column:
