@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import step_tables, temporary_table
@@ -16,6 +16,8 @@ from .joins import broadcast_if_bounded
 
 # Largest error of a rating, as a part of it.
 RATING_ERROR = 1e-4
+# Performances, about, that one task holds while athletes are rated.
+ROWS_PER_PART = 500_000
 FIRST_PREDICTED_DAY = dt.date(2026, 1, 1)
 
 
@@ -35,30 +37,32 @@ def athlete_ratings(finishers: DataFrame, error: float = RATING_ERROR) -> DataFr
     values to their athletes and back. In each equation the edition's own coefficient
     exceeds the sum of the others by at least 1, so no number is further from the solution
     than the largest residual.
+
+    The performances are dealt by athlete once and kept so by the executors. A step then
+    moves only sums of editions, not the performances.
     """
     spark = finishers.sparkSession
     editions = temporary_table(spark, finishers.select(*EDITION).distinct().withColumn("edition", F.monotonically_increasing_id()), "editions")
-    rows = finishers.join(broadcast_if_bounded(editions), EDITION).select("edition", "athlete_id", log_speed().alias("speed"))
-    rows = temporary_table(spark, rows, "speeds")
-    rows = rows.withColumn("speed", F.col("speed") - F.lit(rows.agg(F.avg("speed")).first()[0]))
+    speeds = finishers.join(broadcast_if_bounded(editions), EDITION).select("edition", "athlete_id", log_speed().alias("speed"))
+    parts = finishers.count() // ROWS_PER_PART + 1
+    dealt = speeds.repartition(parts, "athlete_id").sortWithinPartitions("athlete_id").persist()
+    rows = dealt.withColumn("speed", F.col("speed") - F.lit(dealt.agg(F.avg("speed")).first()[0]))
     store = step_tables(spark, "ratings")
+    athlete = Window.partitionBy("athlete_id")
 
-    def of_athletes(values: DataFrame, value: str | Column) -> DataFrame:
+    def strength(value: str) -> Column:
         """The best number of each athlete for what is left of their rows."""
-        return values.groupBy("athlete_id").agg((F.sum(value) / (F.count(F.lit(1)) + 1)).alias("strength"))
-
-    def of_editions(athletes: DataFrame, *sums: Column) -> DataFrame:
-        return rows.join(broadcast_if_bounded(athletes), "athlete_id").groupBy("edition").agg(*sums)
+        return F.sum(value).over(athlete) / (F.count(F.lit(1)).over(athlete) + 1)
 
     left = F.sum(F.col("speed") - F.col("strength")).alias("left")
     weight = (F.count(F.lit(1)) + 1).alias("weight")
-    state = store(of_editions(store(of_athletes(rows, "speed")), left, weight))
+    state = store(rows.withColumn("strength", strength("speed")).groupBy("edition").agg(left, weight))
     state = state.select("edition", "weight", F.lit(0.0).alias("pace"), "left", (F.col("left") / F.col("weight")).alias("step"))
     size = F.sum(F.col("left") ** 2 / F.col("weight"))
     largest, before = state.agg(F.max(F.abs("left")), size).first()
     while (largest or 0.0) > error:
-        athletes = store(of_athletes(rows.join(broadcast_if_bounded(state.select("edition", "step")), "edition"), "step"))
-        returned = of_editions(athletes, F.sum("strength").alias("returned"))
+        stepped = rows.join(broadcast_if_bounded(state.select("edition", "step")), "edition")
+        returned = stepped.withColumn("strength", strength("step")).groupBy("edition").agg(F.sum("strength").alias("returned"))
         moved = store(state.join(returned, "edition").withColumn("change", F.col("weight") * F.col("step") - F.col("returned")))
         length = F.lit(before / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0])
         state = moved.select(
@@ -69,10 +73,13 @@ def athlete_ratings(finishers: DataFrame, error: float = RATING_ERROR) -> DataFr
         state = state.withColumn("step", F.col("left") / F.col("weight") + F.lit(after / before) * F.col("step"))
         before = after
     own = rows.join(broadcast_if_bounded(state.select("edition", "pace")), "edition")
-    return own.groupBy("athlete_id").agg(
+    ratings = own.groupBy("athlete_id").agg(
         F.exp(F.sum(F.col("speed") - F.col("pace")) / (F.count(F.lit(1)) + 1)).alias("rating"),
         F.count_distinct("edition").alias("editions"),
     )
+    ratings = temporary_table(spark, ratings, "athlete-ratings")
+    dealt.unpersist()
+    return ratings
 
 
 def predicted_performances(finishers: DataFrame, first_day: dt.date = FIRST_PREDICTED_DAY) -> DataFrame:

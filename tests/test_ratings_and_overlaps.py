@@ -12,10 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from racelake.operators import ratings
 from racelake.operators.joins import pairs_sharing
 from racelake.operators.overlaps import club_spellings
 from racelake.operators.ratings import athlete_ratings, predicted_performances
 from racelake.plans import jobs
+from racelake.session import step_tables
 
 import model
 
@@ -71,6 +73,22 @@ def test_ratings_of_few_rows(spark):
     check_ratings(athlete_ratings(frame).collect(), frame.collect())
 
 
+def test_rating_steps_move_only_sums_of_editions(spark, monkeypatch):
+    stored = []
+
+    def kept_in_list(spark, name):
+        return lambda rows: stored.append(rows) or step_tables(spark, name)(rows)
+
+    monkeypatch.setattr(ratings, "step_tables", kept_in_list)
+    # Made-up results.
+    rows = [("A", EARLY, 50.0, "km", 1, "Male", 5.0), ("A", EARLY, 50.0, "km", 2, "Male", 6.0), ("B", LATE, 6.0, "h", 2, "Male", 70.0)]
+    athlete_ratings(spark.createDataFrame(rows, FINISHERS))
+    assert len(stored) > 1
+    for step in stored:
+        plan = step._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "athlete_id" not in step.columns and "Exchange hashpartitioning(athlete_id" not in plan
+
+
 def test_predictions_beat_the_median(spark, mid_dir):
     day = dt.date(2026, 1, 1)
     rows = jobs.edition_placings(spark, mid_dir).collect()
