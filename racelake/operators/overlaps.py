@@ -34,6 +34,8 @@ def related_races(raw: DataFrame, most: int = RELATED_RACES) -> DataFrame:
     both = sized.select(F.inline(directions), "shared_athletes", similarity.alias("similarity"))
     nearest = Window.partitionBy("race").orderBy(F.desc("similarity"), "other")
     best = both.withColumn("preference", F.row_number().over(nearest)).filter(F.col("preference") <= most)
+    # A task counts many pairs for each start that it reads.
+    best = temporary_table(spark, best, "related-races", small_tasks=True)
     return (
         best.join(about("race", event_name="event_name"), "race")
         .join(about("other", related_race="event_name"), "other")
@@ -55,6 +57,7 @@ def club_spellings(raw: DataFrame, edits: int = SPELLING_EDITS) -> DataFrame:
     apart = F.levenshtein("name.form", "other.form", edits)  # -1 beyond the threshold
     near = pairs.select(F.col("name.athlete_club").alias("_one"), F.col("other.athlete_club").alias("_two"), apart.alias("edits")).filter("edits >= 0")
     shared = near.groupBy("_one", "_two", "edits").agg(F.count(F.lit(1)).alias("shared_athletes"))
+    shared = temporary_table(raw.sparkSession, shared, "club-pairs", small_tasks=True)
 
     def athletes(name: str) -> DataFrame:
         return members.groupBy(F.col("athlete_club").alias(name)).agg(F.count(F.lit(1)).alias(f"{name}_athletes"))
