@@ -2,11 +2,12 @@
 
 from racelake import session
 from racelake.operators.overlaps import club_spellings, related_races
+from racelake.plans import jobs
 
 SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-def test_unfolding_steps_run_in_small_tasks(spark, monkeypatch):
+def test_unfolding_steps_run_in_small_tasks(spark, small_dir, monkeypatch):
     sizes, stored = {}, session._stored
 
     def noted(spark, rows, name):
@@ -20,5 +21,6 @@ def test_unfolding_steps_run_in_small_tasks(spark, monkeypatch):
     raw = spark.createDataFrame(rows, "event_name string, athlete_id bigint, athlete_club string")
     assert related_races(raw).count() == 2
     assert club_spellings(raw).count() == 1
-    assert {sizes[name] for name in ("related-races", "club-pairs")} == {"8MB"}
+    jobs.athlete_career(spark, small_dir)
+    assert {sizes[name] for name in ("related-races", "club-pairs", "athlete_career")} == {"8MB"}
     assert sizes["starts"] == before == spark.conf.get(SIZE, None)
