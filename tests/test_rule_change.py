@@ -1,9 +1,15 @@
 """The preview of other cleaning limits, against two marts built in plain Python."""
 
+from collections import Counter
+
 import model
-from racelake.operators.cleaning import PRESENT_LIMITS
+import pytest
+from racelake.operators.cleaning import PRESENT_LIMITS, Limits
 from racelake.operators.marts import mart_changes
 from racelake.plans import jobs
+from racelake.plans.gold import build_star
+from racelake.plans.silver import silver_results
+from racelake.sources import tables as T
 
 KEYS = ["event_name", "event_distance_km", "event_country", "number_of_finishers", "start_date", "end_date"]
 
@@ -38,3 +44,14 @@ def test_rows_of_one_mart_and_null_keys(spark):
 
 def test_present_limits_change_nothing(spark, small_dir):
     assert jobs.preview_rule_change(spark, small_dir, PRESENT_LIMITS).count() == 0
+
+
+@pytest.mark.parametrize("limits", [Limits(above_km=60, oldest=99, top_speed=12), Limits(above_km=10, youngest=30, top_speed=25)])
+def test_results_are_cleaned_once_for_both_versions(spark, odd_dir, monkeypatch, limits):
+    inputs = T.race_results(spark, odd_dir), T.current_codes(spark, odd_dir), T.historical_codes(spark, odd_dir)
+    old, new = (build_star(silver_results(*inputs, limits=each)).mart_distance() for each in (PRESENT_LIMITS, limits))
+    want = Counter(map(tuple, mart_changes(old, new).collect()))
+    cleaned = []
+    monkeypatch.setattr(jobs, "build_silver", lambda *given, **options: cleaned.append(options) or silver_results(*given, **options))
+    assert Counter(map(tuple, jobs.preview_rule_change(spark, odd_dir, limits).collect())) == want
+    assert want and len(cleaned) == 1
