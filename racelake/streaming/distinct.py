@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.keys import content_digest
 from ..schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_COLUMNS
-from .sinks import finish
+from .sinks import run_to_end
 
 _STORED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("digest", T.BinaryType())])
 _READ_SCHEMA = T.StructType([*_STORED_SCHEMA.fields, T.StructField("batch", T.LongType())])
@@ -39,7 +39,7 @@ def update_distinct_results(results: DataFrame, table_path: str, checkpoint_path
         new.select("_first.*", "digest").write.mode("overwrite").parquet(f"{table_path}/batch={number}")
 
     writer = results.writeStream.option("checkpointLocation", checkpoint_path)
-    finish(writer.foreachBatch(store).trigger(availableNow=True).start())
+    run_to_end(results, writer.foreachBatch(store))
 
 
 def read_distinct_results(spark: SparkSession, table_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from racelake.streaming.current import read_current_results, update_current_resu
 from racelake.streaming.distinct import read_distinct_results, update_distinct_results
 from racelake.streaming.history import load_history
 from racelake.streaming.ingest import results_stream
+from racelake.streaming.layers import lookup_snapshot, table_stream
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -131,6 +132,27 @@ def test_history_in_batches_of_any_size(spark, codes, tmp_path, bound):
     assert load()[0] == report
 
 
+def test_many_landing_folders_are_listed_in_few_tasks(spark, tmp_path):
+    context, few = spark.sparkContext, 4 * spark.sparkContext.defaultParallelism
+    for i in range(max(few, 32) + 1):  # Spark lists up to 32 folders without a job
+        (tmp_path / f"source_file=made up {i}").mkdir()
+    context.setJobGroup("listing", "")
+    try:
+        results_stream(spark, str(tmp_path), "parquet")
+        table_stream(spark, str(tmp_path), BRONZE_SCHEMA)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 2 and all(tracker.getStageInfo(stage).numTasks <= few for stage in stages)
+
+
+def test_no_batch_builds_the_country_lookup_again(spark, codes):
+    lookup = lookup_snapshot(spark, *codes)
+    assert {tuple(r) for r in lookup.collect()} == {("Abcland", "ABC"), ("Xyzland", "XYZ"), ("Old Abc", "ABC")}
+    assert "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()
+
+
 def current(rows):
     """The latest version of each made-up result, with its first landing."""
     results = {}
